@@ -11,8 +11,8 @@ _USABLE = """usable AS (
   SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
   WHERE embedding IS NOT NULL AND len(embedding) > 0
     AND list_count(embedding) = len(embedding)
-    AND NOT list_bool_or(list_transform(embedding, x -> isnan(x)))
-    AND list_bool_or(list_transform(embedding, x -> x <> 0))
+    AND NOT list_bool_or(list_transform(embedding, lambda x: isnan(x)))
+    AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
 ), pairs AS (
   SELECT a.vec_id, b.vec_id AS item_id,
          list_dot_product(a.v, b.v) / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v))) AS score
