@@ -1,9 +1,11 @@
-"""Text expressions for unquoted comma-separated deliveries.
+r"""Text expressions for unquoted comma-separated deliveries.
 
 The delivered files are split at every comma with no quoting; trailing empty
 fields are dropped, and each field is trimmed of every leading and trailing
 character up to U+0020 (spaces, tabs, carriage returns and other control
-characters). Spark's own ``trim`` only strips spaces, hence the regex.
+characters). Spark's own ``trim`` only strips spaces, hence the regex. Patterns anchor with
+``\A`` and ``\z``: Java's ``$`` would also match before a final carriage
+return, which must stay part of the last field.
 """
 
 from __future__ import annotations
@@ -12,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 at either end of a field.
-CONTROL_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 # A decimal integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +32,7 @@ def trim_control(c: Column | str) -> Column:
 
 def split_fields(line: Column | str) -> Column:
     """Split at every comma, dropping trailing empty fields (untrimmed)."""
-    return F.split(F.regexp_replace(_col(line), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",", -1)
 
 
 def is_blank(line: Column | str) -> Column:
