@@ -29,6 +29,7 @@ def collect_ranked(
     k: int | None = None,
     out_item: str | None = None,
     out_key: str | None = None,
+    out_score: str = "score",
 ) -> DataFrame:
     """One row per key: ``recs`` lists its best items, score descending, ties by item.
 
@@ -48,7 +49,7 @@ def collect_ranked(
     packed = candidates.groupBy(key).agg(F.array_sort(F.collect_list("_e")).alias("_l"))
     return packed.select(
         F.col(key).alias(out_key),
-        F.transform("_l", lambda e: F.struct(e["i"].alias(out_item), e["s"].alias("score"))).alias("recs"),
+        F.transform("_l", lambda e: F.struct(e["i"].alias(out_item), e["s"].alias(out_score))).alias("recs"),
     )
 
 

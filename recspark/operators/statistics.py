@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recspark.functions.time import year_month
+from recspark.operators.ranking import collect_ranked
 
 SENTINEL = -1.0
 
@@ -59,3 +60,25 @@ def distinct_users(ratings: DataFrame) -> DataFrame:
 def distinct_items(ratings: DataFrame, item: str = "anime_id") -> DataFrame:
     """The item ids that occur in the ratings."""
     return ratings.select(item).distinct()
+
+
+def monthly_top_items(ratings: DataFrame, k: int = 10, tz: str = "UTC", item: str = "anime_id") -> DataFrame:
+    """Per month, the ``k`` most-rated items: ``(yearmonth, recs)``, count descending, ties by item."""
+    counts = monthly_rating_counts(ratings, tz, item)
+    return collect_ranked(counts, "yearmonth", item, "count", k, out_score="count")
+
+
+def user_activity(ratings: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
+    """Per user: rating rows, distinct items, mean of scored ratings, first and last time.
+
+    The distinct count is planned by Spark as two aggregations (by user and
+    item, then by user), so a very active user is reduced map-side first.
+    """
+    scored = F.when(F.col("rating") != F.lit(sentinel), F.col("rating"))
+    return ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rating_rows"),
+        F.countDistinct("anime_id").alias("titles"),
+        F.avg(scored).alias("scored_mean"),
+        F.min("timestmp").alias("first_ts"),
+        F.max("timestmp").alias("last_ts"),
+    )

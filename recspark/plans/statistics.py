@@ -19,7 +19,8 @@ from recspark.operators import statistics as st
 from recspark.operators.genres import genre_top_items as rank_genres
 from recspark.plans.sql import year_month_utc, year_month_zone
 from recspark.plans.workspace import output_root
-from recspark.sources.tables import check_columns, read_input, read_table, write_table
+from recspark.functions.sql import register_functions
+from recspark.sources.tables import check_columns, read_input, read_table, register_views, write_table
 
 RATING_COUNTS_SQL = "SELECT anime_id, count(*) AS count FROM user_ratings GROUP BY anime_id"
 
@@ -45,6 +46,24 @@ DISTINCT_USERS_SQL = "SELECT DISTINCT user_id FROM user_ratings"
 
 DISTINCT_RATED_ANIME_SQL = "SELECT DISTINCT anime_id FROM user_ratings"
 
+MONTHLY_TOP_ITEMS_SQL = f"""WITH m AS (
+  SELECT {year_month_utc('timestmp')} AS yearmonth, anime_id, count(*) AS count FROM user_ratings GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY yearmonth ORDER BY count DESC, anime_id) AS rk FROM m
+)
+SELECT yearmonth, list({{'anime_id': anime_id, 'count': count}} ORDER BY rk) AS recs
+FROM r WHERE rk <= 10 GROUP BY yearmonth"""
+
+USER_ACTIVITY_SQL = """SELECT user_id, count(*) AS rating_rows, count(DISTINCT anime_id) AS titles,
+       avg(CASE WHEN rating <> -1 THEN rating END) AS scored_mean,
+       min(timestmp) AS first_ts, max(timestmp) AS last_ts
+FROM user_ratings GROUP BY user_id"""
+
+# The monthly counts as Spark SQL over a named view, with the registered
+# year_month function; DuckDB's reference is the plain monthly statement.
+MONTHLY_COUNTS_SPARK_SQL = """SELECT year_month(timestmp, 'UTC') AS yearmonth, anime_id, count(*) AS count
+FROM user_ratings GROUP BY 1, 2"""
+
 STATISTICS_TABLES = ("rating_counts", "monthly_rating_counts", "average_ratings", "genre_top_items")
 
 
@@ -103,6 +122,23 @@ def distinct_rated_anime(spark: SparkSession, root: str) -> DataFrame:
     return st.distinct_items(_ratings(spark, root))
 
 
+def monthly_rating_counts_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts written in Spark SQL over a named view with the registered month function."""
+    register_functions(spark)
+    register_views(spark, user_ratings=_ratings(spark, root))
+    return spark.sql(MONTHLY_COUNTS_SPARK_SQL)
+
+
+def monthly_top_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month, the ten most-rated titles: the recent-popularity ranking."""
+    return st.monthly_top_items(_ratings(spark, root), k=10)
+
+
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: rating rows, distinct titles, mean scored rating, first and last rating time."""
+    return st.user_activity(_ratings(spark, root))
+
+
 def run_statistics(
     catalog: DataFrame,
     tags: DataFrame,

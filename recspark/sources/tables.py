@@ -98,3 +98,9 @@ def write_clustered(
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return write_table(laid_out, root, name)
+
+
+def register_views(spark: SparkSession, **tables: DataFrame) -> None:
+    """Name DataFrames as temporary views so that SQL can query them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
