@@ -17,6 +17,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _PREFIX = "recspark"
+# Layout version of published tables and stream state; a change of a job's
+# state schema bumps it, so a new release never resumes incompatible state.
+LAYOUT_VERSION = "v2"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,4 +45,4 @@ def _key(source: str) -> str:
 
 def output_root(spark: SparkSession, source: str, purpose: str = "tables") -> str:
     """Folder for the tables a job derives from the input folder ``source``."""
-    return f"{shared_dir(spark)}/{_PREFIX}/{purpose}/{_key(source)}"
+    return f"{shared_dir(spark)}/{_PREFIX}/{LAYOUT_VERSION}/{purpose}/{_key(source)}"

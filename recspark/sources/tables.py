@@ -95,7 +95,9 @@ def write_clustered(
     instead of landing in a single task.
     """
     order = [*keys, *tiebreak]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    # As many ranges as the input has splits (it grows with the data), and at
+    # least one per core.
+    n = partitions or max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
     laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return write_table(laid_out, root, name)
 
