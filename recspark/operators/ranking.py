@@ -58,3 +58,8 @@ def flatten_ranked(lists: DataFrame, key: str, item: str) -> DataFrame:
     return lists.select(key, F.posexplode("recs").alias("pos", "e")).select(
         key, (F.col("pos") + 1).cast("int").alias("rank"), F.col("e")[item].alias(item), F.col("e")["score"].alias("score")
     )
+
+
+def scores_above(scored: DataFrame, threshold: float = 0.0, score: str = "score") -> DataFrame:
+    """Rows whose score is strictly above ``threshold`` (NaN and NULL never pass)."""
+    return scored.where((F.col(score) > F.lit(threshold)) & ~F.isnan(score))
