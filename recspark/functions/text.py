@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 at either end of a field.
 CONTROL_TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# The same characters as a set, for the character-set trim.
+CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 # A decimal integer with an optional sign.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
@@ -26,13 +28,29 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_control(c: Column | str) -> Column:
-    """Strip leading and trailing characters up to U+0020."""
-    return F.regexp_replace(_col(c), CONTROL_TRIM_PATTERN, "")
+    """Strip leading and trailing characters up to U+0020 (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(CONTROL_CHARS))
 
 
 def split_fields(line: Column | str) -> Column:
     """Split at every comma, dropping trailing empty fields (untrimmed)."""
-    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(_col(line), F.lit(",")), ",", -1)
+
+
+def to_bigint(field: Column | str) -> Column:
+    """The (trimmed) text as a 64-bit integer, NULL unless it is a decimal integer that fits.
+
+    The cast runs only on text the pattern accepts, so bad text never takes
+    the slow failing-cast path.
+    """
+    c = _col(field)
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
+
+
+def to_double(field: Column | str) -> Column:
+    """The (trimmed) text as a double, NULL unless it spells a decimal number."""
+    c = _col(field)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def is_blank(line: Column | str) -> Column:
@@ -42,11 +60,9 @@ def is_blank(line: Column | str) -> Column:
 
 def is_integer_text(field: Column | str) -> Column:
     """True when the (trimmed) text is a decimal integer that fits 64 bits."""
-    c = _col(field)
-    return c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()
+    return to_bigint(field).isNotNull()
 
 
 def is_decimal_text(field: Column | str) -> Column:
     """True when the (trimmed) text spells a decimal number."""
-    c = _col(field)
-    return c.rlike(DECIMAL_PATTERN) & c.try_cast("double").isNotNull()
+    return to_double(field).isNotNull()
