@@ -78,6 +78,17 @@ def read_table(
     return check_columns(df, required, name) if required is not None else df
 
 
+def _range_count(df: DataFrame) -> int:
+    """As many ranges as the input has splits (it grows with the data), at least one per core."""
+    from recspark.plans.workspace import parallelism
+
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        splits = 0
+    return max(splits, parallelism(df.sparkSession))
+
+
 def write_clustered(
     df: DataFrame,
     root: str,
@@ -95,9 +106,7 @@ def write_clustered(
     instead of landing in a single task.
     """
     order = [*keys, *tiebreak]
-    # As many ranges as the input has splits (it grows with the data), and at
-    # least one per core.
-    n = partitions or max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    n = partitions or _range_count(df)
     laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return write_table(laid_out, root, name)
 
