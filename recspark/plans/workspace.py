@@ -22,14 +22,6 @@ _PREFIX = "recspark"
 LAYOUT_VERSION = "v2"
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Cores available to the session (the shuffle width where that is unknown)."""
-    try:
-        return int(spark.sparkContext.defaultParallelism)
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

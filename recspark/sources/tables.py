@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from recspark import schemas
+from recspark.cluster import parallelism
 
 
 class SchemaMismatchError(ValueError):
@@ -80,8 +81,6 @@ def read_table(
 
 def _range_count(df: DataFrame) -> int:
     """As many ranges as the input has splits (it grows with the data), at least one per core."""
-    from recspark.plans.workspace import parallelism
-
     try:
         splits = df.rdd.getNumPartitions()
     except Exception:
