@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 _PREFIX = "recspark"
 # Layout version of published tables and stream state; a change of a job's
 # state schema bumps it, so a new release never resumes incompatible state.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def shared_dir(spark: SparkSession) -> str:
