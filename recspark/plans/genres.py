@@ -42,6 +42,14 @@ JOIN monthly m USING (anime_id)
 GROUP BY g.genre, m.yearmonth"""
 
 
+GENRE_POPULARITY_SQL = f"""WITH {PACKED_TITLES},
+counts AS (SELECT anime_id, count(*) AS n FROM user_ratings GROUP BY anime_id)
+SELECT g.genre, sum(c.n)::BIGINT AS count
+FROM packed p JOIN genre_names g ON contains(lower(p.genre), lower(g.genre))
+JOIN counts c USING (anime_id)
+GROUP BY g.genre"""
+
+
 def _inputs(spark: SparkSession, root: str):
     return (
         read_input(spark, root, "anime"),
@@ -85,3 +93,9 @@ def monthly_counts_per_genre(spark: SparkSession, root: str) -> DataFrame:
     """Rating rows per genre and UTC month over the titles matching each genre."""
     anime, tags, ratings, genres = _inputs(spark, root)
     return g.monthly_counts_per_genre(anime, tags, ratings, genres)
+
+
+def genre_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """All-time rating rows per genre over the titles matching each genre."""
+    anime, tags, ratings, genres = _inputs(spark, root)
+    return g.genre_rating_counts(anime, tags, ratings, genres)
