@@ -67,3 +67,17 @@ def test_offline_job_lists_are_consistent(spark, scratch):
     pairs = {(r.anime_id, e.anime_id): e.score for r in similar for e in r.recs}
     assert all((b, a) in pairs and abs(pairs[(b, a)] - s) < 1e-12 for (a, b), s in pairs.items())
     assert all(a != b for a, b in pairs)
+
+
+def test_load_can_fail_before_publishing(spark, scratch):
+    import pytest
+
+    bad = fixtures.lines(spark, ["1,Title,TV,12,7.00,5", "oops"])
+    good_tags = fixtures.lines(spark, ["1,Action"])
+    good_ratings = fixtures.lines(spark, ["1,1,8,100"])
+    with pytest.raises(deliveries.RejectedLinesError, match="anime_lines"):
+        deliveries.run_load(spark, bad, good_ratings, good_tags, scratch, on_error="fail")
+    paths = deliveries.run_load(spark, bad, good_ratings, good_tags, scratch)
+    assert read_table(spark, scratch, "catalog").count() == 1
+    assert read_table(spark, scratch, "rejected_lines").count() == 1
+    assert "catalog" in paths
