@@ -66,3 +66,21 @@ def test_merge_replaces_every_listing_of_delivered_ids(spark):
     assert three.name == "Newer Three" and three.rating == "8.00"
     again = merge_catalog(merged, parse.parse_anime_lines(delivery))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_search_export_round_trip(spark, scratch):
+    from recspark.sources.search import export_search_documents, read_search_documents, search_documents
+
+    catalog = fixtures.catalog(spark)
+    relisted = catalog.unionByName(catalog.where("anime_id = 2").withColumn("members", F.lit("1")))
+    docs = search_documents(relisted, fixtures.tags(spark))
+    path = f"{scratch}/export"
+    export_search_documents(docs, path)
+    export_search_documents(docs, path)
+    back = read_search_documents(spark, path)
+    rows = {r.anime_id: r for r in back.collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7]
+    assert rows[6].genre is None and rows[1].genre == "Action|Shoujo Ai"
+    again = {r.anime_id: r for r in search_documents(relisted, fixtures.tags(spark)).collect()}
+    assert rows[2].members == again[2].members
+    assert sorted(map(str, back.collect())) == sorted(map(str, docs.collect()))
