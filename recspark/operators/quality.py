@@ -47,3 +47,9 @@ def repeated_catalog_ids(catalog: DataFrame, item: str = "anime_id") -> DataFram
 def repeated_rows(df: DataFrame, out: str = "copies") -> DataFrame:
     """Distinct rows occurring twice or more, with their number of copies."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out)).where(F.col(out) >= 2)
+
+
+def unrated_titles(catalog: DataFrame, ratings: DataFrame, item: str = "anime_id") -> DataFrame:
+    """Catalog ids without any rating row: the model learns no factors for them,
+    so they can never be recommended."""
+    return catalog_titles(catalog, item).join(ratings.select(item).distinct(), item, "left_anti")

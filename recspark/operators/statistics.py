@@ -82,3 +82,8 @@ def user_activity(ratings: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
         F.min("timestmp").alias("first_ts"),
         F.max("timestmp").alias("last_ts"),
     )
+
+
+def rating_histogram(ratings: DataFrame, item: str = "anime_id") -> DataFrame:
+    """Rating rows per ``(item, rating)`` value, the -1 sentinel included."""
+    return ratings.groupBy(item, "rating").agg(F.count(F.lit(1)).alias("count"))

@@ -33,6 +33,9 @@ WHERE anime_id NOT IN (SELECT anime_id FROM anime) GROUP BY anime_id"""
 ORPHAN_RATINGS_SQL = """SELECT anime_id, count(*) AS rating_rows FROM user_ratings
 WHERE anime_id NOT IN (SELECT anime_id FROM anime) GROUP BY anime_id"""
 
+UNRATED_TITLES_SQL = """SELECT DISTINCT anime_id FROM anime
+WHERE anime_id NOT IN (SELECT anime_id FROM user_ratings)"""
+
 REPEATED_CATALOG_IDS_SQL = """SELECT anime_id, sum(n)::BIGINT AS listings, count(*) AS versions
 FROM (SELECT anime_id, name, anime_type, episodes, rating, members, count(*) AS n
       FROM anime GROUP BY ALL)
@@ -81,6 +84,11 @@ def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_ratings(read_input(spark, root, "anime"), read_input(spark, root, "user_ratings"))
 
 
+def unrated_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog titles with no rating, which recommendations can never include."""
+    return quality.unrated_titles(read_input(spark, root, "anime"), read_input(spark, root, "user_ratings"))
+
+
 def repeated_catalog_ids(spark: SparkSession, root: str) -> DataFrame:
     """Catalog ids listed more than once: listings and distinct versions."""
     return quality.repeated_catalog_ids(read_input(spark, root, "anime").select(

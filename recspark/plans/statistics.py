@@ -59,6 +59,8 @@ USER_ACTIVITY_SQL = """SELECT user_id, count(*) AS rating_rows, count(DISTINCT a
        min(timestmp) AS first_ts, max(timestmp) AS last_ts
 FROM user_ratings GROUP BY user_id"""
 
+RATING_HISTOGRAM_SQL = "SELECT anime_id, rating, count(*) AS count FROM user_ratings GROUP BY anime_id, rating"
+
 # The monthly counts as Spark SQL over a named view, with the registered
 # year_month function; DuckDB's reference is the plain monthly statement.
 MONTHLY_COUNTS_SPARK_SQL = """SELECT year_month(timestmp, 'UTC') AS yearmonth, anime_id, count(*) AS count
@@ -139,6 +141,11 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
     return st.user_activity(_ratings(spark, root))
 
 
+def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Rating rows per title and rating value: the distribution behind each mean."""
+    return st.rating_histogram(_ratings(spark, root))
+
+
 def run_statistics(
     catalog: DataFrame,
     tags: DataFrame,
