@@ -81,3 +81,13 @@ def test_load_can_fail_before_publishing(spark, scratch):
     assert read_table(spark, scratch, "catalog").count() == 1
     assert read_table(spark, scratch, "rejected_lines").count() == 1
     assert "catalog" in paths
+
+
+def test_parse_job_writes_quarantine_beside_parsed_tables(spark, small_dir, scratch):
+    lines = {n: read_input(spark, small_dir, n) for n in ("anime_lines", "rating_lines", "tag_lines")}
+    paths = deliveries.run_parse(spark, lines["anime_lines"], lines["rating_lines"], lines["tag_lines"], scratch)
+    assert set(paths) == {*deliveries.PARSED_TABLES.values(), "rejected_lines"}
+    rejected = read_table(spark, scratch, "rejected_lines")
+    for source, table in deliveries.PARSED_TABLES.items():
+        bad = rejected.where(F.col("source") == source).count()
+        assert read_table(spark, scratch, table).count() + bad == lines[source].count()
