@@ -32,10 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     master = spark.sparkContext.master
     if master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="recspark-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recspark-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to publish tables")
 
 
