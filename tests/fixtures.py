@@ -1,4 +1,4 @@
-"""Small hand-made tables with the odd cases the jobs must handle."""
+"""Small made-up tables with the odd cases the jobs must handle."""
 
 from __future__ import annotations
 

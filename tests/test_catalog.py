@@ -53,6 +53,7 @@ def test_orphans_and_repeats(spark):
 def test_merge_replaces_every_listing_of_delivered_ids(spark):
     catalog = fixtures.catalog(spark)
     current = catalog.unionByName(catalog.where("anime_id = 3"))
+    # Made-up catalog export; "bad line" is corrupted on purpose.
     delivery = fixtures.lines(
         spark,
         ["3,New Three,OVA,1,,5", "3,Newer Three,OVA,2,8.00,6", "42,Fresh,TV,12,7.00,10", "bad line"],

@@ -72,6 +72,7 @@ def test_offline_job_lists_are_consistent(spark, scratch):
 def test_load_can_fail_before_publishing(spark, scratch):
     import pytest
 
+    # Made-up deliveries; "oops" is a deliberately corrupted line.
     bad = fixtures.lines(spark, ["1,Title,TV,12,7.00,5", "oops"])
     good_tags = fixtures.lines(spark, ["1,Action"])
     good_ratings = fixtures.lines(spark, ["1,1,8,100"])
