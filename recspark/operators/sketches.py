@@ -1,7 +1,8 @@
 """Approximate per-title statistics with bounded error.
 
-* distinct raters: HyperLogLog++ (``approx_count_distinct``), whose sketches
-  merge map-side, so a heavily rated title costs one small sketch per task;
+* distinct raters: Apache DataSketches HLL (``hll_sketch_agg``), whose
+  sketches merge map-side, so a heavily rated title costs one small sketch
+  per task; titles with few raters stay in the sketch's compact exact modes;
 * median rating: Greenwald-Khanna quantile summaries (``percentile_approx``),
   whose rank error is at most ``1 / accuracy`` of the group size;
 * heavily rated titles: per-title counts are combined map-side (the number of
@@ -14,17 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's buckets: relative standard error about
+# 1.04 / sqrt(2 ** 14) = 0.8%, so a 5% bound is more than six errors away.
+DISTINCT_LG_K = 14
 # Quantile accuracy: the rank error is at most n / accuracy.
 MEDIAN_ACCURACY = 10_000
 # Smallest share of all rating rows that makes a title "heavily rated".
 HEAVY_SHARE = 0.001
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD, item: str = "anime_id") -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame, lg_k: int = DISTINCT_LG_K, item: str = "anime_id") -> DataFrame:
     """``(item, raters)``: estimated distinct users per item."""
-    return ratings.groupBy(item).agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("raters"))
+    sketch = F.hll_sketch_agg("user_id", lg_k)
+    return ratings.groupBy(item).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("raters"))
 
 
 def approx_median_rating(ratings: DataFrame, accuracy: int = MEDIAN_ACCURACY, item: str = "anime_id") -> DataFrame:
