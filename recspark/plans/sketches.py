@@ -9,7 +9,7 @@ from recspark.sources.tables import read_input
 
 
 def approx_distinct_raters_per_anime(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated number of distinct raters per title (HyperLogLog++)."""
+    """Estimated number of distinct raters per title (HLL sketch)."""
     return sk.approx_distinct_raters(read_input(spark, root, "user_ratings"))
 
 
