@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 # log2 of the distinct-count sketch's buckets: relative standard error about
 # 1.04 / sqrt(2 ** 14) = 0.8%, so a 5% bound is more than six errors away.
 DISTINCT_LG_K = 14
-# Quantile accuracy: the rank error is at most n / accuracy.
-MEDIAN_ACCURACY = 10_000
+# Quantile accuracy: the rank error is at most n / accuracy, here 0.1% of a
+# title's rows, ten times inside a 1% bound; larger values cost memory per title.
+MEDIAN_ACCURACY = 1_000
 # Smallest share of all rating rows that makes a title "heavily rated".
 HEAVY_SHARE = 0.001
 

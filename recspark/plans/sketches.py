@@ -14,7 +14,7 @@ def approx_distinct_raters_per_anime(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_median_rating_per_anime(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated median rating per title, within 1/10000 of its rows in rank."""
+    """Estimated median rating per title, within 1/1000 of its rows in rank."""
     return sk.approx_median_rating(read_input(spark, root, "user_ratings"))
 
 
