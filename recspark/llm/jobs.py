@@ -1,15 +1,18 @@
 """The operators applied to whole tables of a data folder.
 
 Every job takes ``(spark, root)``, where ``root`` holds ``documents.parquet`` and
-``embeddings.parquet``, and returns one row per document or result.
+``embeddings.parquet``, and returns one row per document or result. Tokenizer
+files are looked for in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import mixture, secrets, sharding
+from recspark.llm import bpe, mixture, quality, secrets, sharding
 from recspark.plans.workspace import output_root
 from recspark.sources.tables import input_path
 
@@ -49,3 +52,25 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts, listed.alias("spans")).select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("spans", 256).alias("base_sha256"), "spans"
     )
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number of BPE tokens of every text, with checksums of the ids and of the decoded text."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode_documents(_documents(spark, root), tokenizer)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    documents = _documents(spark, root)
+    labels = spark.read.parquet(input_path(root, "labels"))
+    model = quality.fit_quality_model(documents, quality.trusted_documents(labels))
+    return quality.score_documents(documents, model).select(
+        "doc_id", *quality.MEASURES, "base_failed", "kept", "score"
+    )
