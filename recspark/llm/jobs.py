@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import bpe, mixture, quality, secrets, sharding
-from recspark.plans.workspace import output_root
+from recspark.llm import bpe, lines, mixture, near_duplicates, quality, secrets, sharding, vector_search
+from recspark.plans.workspace import output_root, shared_dir
 from recspark.sources.tables import input_path
 
 
@@ -74,3 +74,24 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_documents(documents, model).select(
         "doc_id", *quality.MEASURES, "base_failed", "kept", "score"
     )
+
+
+def line_deduplication(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, how many an earlier document holds too, and a checksum of the rest."""
+    shared_dir(spark)
+    kept = lines.drop_repeated_lines(_documents(spark, root).select("doc_id", "text"), counts=True)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Five best other vectors by integer inner product for every fiftieth vector."""
+    vectors = spark.read.parquet(input_path(root, "embeddings")).where(vector_search.usable(F.col("embedding")))
+    rows = vectors.select("vec_id", vector_search.scaled(F.col("embedding")).alias("embedding"))
+    return vector_search.nearest(rows, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document by 85 % equal three-word shingles; the first of a group is kept."""
+    shared_dir(spark)
+    groups = near_duplicates.near_duplicate_groups(_documents(spark, root), size=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
