@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import bpe, lines, mixture, near_duplicates, quality, secrets, sharding, vector_search
+from recspark.llm import bpe, language_model, lines, mixture, near_duplicates, quality, secrets, sharding, vector_search
 from recspark.plans.workspace import output_root, shared_dir
 from recspark.sources.tables import input_path
 
@@ -95,3 +95,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     groups = near_duplicates.near_duplicate_groups(_documents(spark, root), size=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every text under a model trained on six sevenths of the documents."""
+    shared_dir(spark)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(_documents(spark, root), held_out)
