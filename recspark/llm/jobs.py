@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import bpe, language_model, lines, mixture, near_duplicates, quality, secrets, sharding, vector_search
+from recspark.llm import bpe, language_model, lines, mixture, near_duplicates, quality, repeats, secrets, sharding, vector_search
 from recspark.plans.workspace import output_root, shared_dir
 from recspark.sources.tables import input_path
 
@@ -102,3 +102,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_documents(_documents(spark, root), held_out)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document inside 50-byte passages of earlier ones, and a checksum of the rest."""
+    shared_dir(spark)
+    cut = repeats.cut_repeats(_documents(spark, root))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
