@@ -116,7 +116,7 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch.filter(batch.column("spans").is_valid())):
                 found = read_texts(part.column("text"))
                 start, text, ids, _ = _passages(found, length)
                 wanted = _covered(part.column("spans"), found, 1)[start]
@@ -126,7 +126,8 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "passage"])
 
     asked = settled.where("open").groupBy("doc_id").agg(spans)
-    single = texts.join(asked, "doc_id").mapInArrow(passages, "doc_id bigint, start int, passage bigint")
+    # A left join like the last one, so that Spark shuffles the texts once for both.
+    single = texts.join(asked, "doc_id", "left").mapInArrow(passages, "doc_id bigint, start int, passage bigint")
     first = F.min("doc_id").over(Window.partitionBy("passage"))
     single = single.withColumn("_first", first).where(F.col("doc_id") > F.col("_first"))
     removed = settled.where("NOT open").select("doc_id", "start", "length")
