@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from recspark.plans import deliveries, offline, statistics
+from recspark.plans.workspace import output_root
 from recspark.sources.tables import read_input, read_table
 from tests import fixtures
 
@@ -92,3 +93,14 @@ def test_parse_job_writes_quarantine_beside_parsed_tables(spark, small_dir, scra
     for source, table in deliveries.PARSED_TABLES.items():
         bad = rejected.where(F.col("source") == source).count()
         assert read_table(spark, scratch, table).count() + bad == lines[source].count()
+
+
+def test_parsing_sets_bad_lines_aside(spark, small_dir):
+    for name in ("anime_lines", "rating_lines", "tag_lines"):
+        good = getattr(deliveries, f"parse_{name}")(spark, small_dir)
+        bad = read_table(spark, output_root(spark, small_dir, "quarantine"), name)
+        assert bad.where("reason IS NULL").count() == 0
+        written = {tuple(r) for r in bad.select("file", "line_no").collect()}
+        reported = deliveries.bad_line_report(spark, small_dir).where(f"source = '{name}'")
+        assert written == {tuple(r) for r in reported.select("file", "line_no").collect()}
+        assert good.count() > 0

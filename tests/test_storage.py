@@ -41,3 +41,11 @@ def test_lookup_copy_filters_at_the_scan(spark, scratch):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(user_id,2)" in plan
     assert storage.lookup(spark, scratch, "user_id", 12345).count() == 0
+
+
+def test_lookups_write_their_copy_once(spark, small_dir):
+    first = storage.ratings_by_user_lookup(spark, small_dir)
+    files = first.inputFiles()
+    second = storage.ratings_by_user_lookup(spark, small_dir, 2)
+    assert second.inputFiles() == files
+    assert first.where("user_id <> 1").count() == 0 and first.count() > 0
