@@ -92,8 +92,9 @@ def drop_repeated_lines(
     case; keys under ``least`` code points stay everywhere. All columns are
     kept, ``n_chars`` follows the new text, and ``counts`` adds ``n_lines``
     (before) and ``n_dropped``. A null or empty text is one empty line and comes
-    back empty. Rows with equal ``doc_id`` count as one document. Keys compare
-    by 64-bit hashes.
+    back empty. Rows with equal ``doc_id`` count as one document; one
+    without ``doc_id`` loses at most the most shared lines. Keys compare by 64-bit
+    hashes.
     """
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +106,8 @@ def drop_repeated_lines(
                 held = part.column("doc_id").take(pa.array(row[once]))
                 yield pa.RecordBatch.from_arrays([pa.array(keys[once].view(np.int64)), held], names=["key", "doc_id"])
 
-    held = documents.select("doc_id", "text").mapInArrow(list_keys, "key bigint, doc_id bigint")
+    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    held = texts.mapInArrow(list_keys, "key bigint, doc_id bigint")
     repeated = (
         held.groupBy("key")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last"), F.count("*").alias("holders"))
@@ -129,7 +131,7 @@ def drop_repeated_lines(
         return probes.select(["doc_id", "key"]).filter(pa.array(found))
 
     shard = F.pmod("key", F.lit(shards)).alias("shard")
-    probes = documents.select("doc_id", "text").mapInArrow(others, "key bigint, doc_id bigint")
+    probes = texts.mapInArrow(others, "key bigint, doc_id bigint")
     drops = (
         repeated.select(shard, "key", "first")
         .groupBy("shard")
@@ -160,7 +162,8 @@ def _without(part: pa.RecordBatch, everywhere: PerfectIndex, least: int, counts:
     lengths = np.diff(drop.offsets.to_numpy())
     listed = within(drop.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(part)), lengths))
     gone = np.isin(within(keys, row), listed)
-    gone |= everywhere.held_before(keys, part.column("doc_id").to_numpy()[row])
+    last = np.iinfo(np.int64).max
+    gone |= everywhere.held_before(keys, pc.fill_null(part.column("doc_id"), last).to_numpy()[row])
     dropped = np.zeros(len(lines.text), bool)
     dropped[number[gone]] = True
     # Each kept line brings the line feed before it, but for the first one kept in its text.

@@ -91,13 +91,14 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     reachable over links. Words compare in lower case (A-Z). A document without
     words, or with a null text, is a group of its own. Rows with equal ``doc_id``
-    should hold one text; each keeps its row. Other columns are not read.
+    should hold one text; each keeps its row, and one without ``doc_id`` is in no
+    group. Other columns are not read.
     """
     texts = documents.select("doc_id", "text")
     kinds = "doc_id bigint, n_shingles bigint, sum1 bigint, sum2 bigint, keys array<bigint>"
     sketches = texts.mapInArrow(lambda b: _sketch(b, size), kinds).checkpoint()
     same = ["n_shingles", "sum1", "sum2"]
-    classes = sketches.where("n_shingles > 0").groupBy(*same, "keys").agg(F.min("doc_id").alias("id")).checkpoint()
+    classes = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same, "keys").agg(F.min("doc_id").alias("id")).checkpoint()
 
     tables = classes.select(
         "id", "n_shingles", F.posexplode(F.slice("keys", 1, BANDS)).alias("i", "left"), F.slice("keys", BANDS + 1, BANDS).alias("r")
@@ -141,12 +142,18 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         *same, F.coalesce("component", "id").alias("component_id")
     )
     return sketches.join(named, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     )
 
 
 def without_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is the smallest of their group, one row each."""
+    """The rows of ``documents`` whose ``doc_id`` is the smallest of their group, one row each.
+
+    Rows without ``doc_id`` stay.
+    """
     groups = near_duplicate_groups(documents, **options)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    return first.union(documents.where(F.col("doc_id").isNull()))

@@ -99,12 +99,13 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     Passages overlap and are judged on the texts as given. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and ``kept``, the
     remaining bytes. A null text counts as empty and texts shorter than
-    ``length`` stay whole. Rows with equal ``doc_id`` should hold one text.
+    ``length`` stay whole. Rows with equal ``doc_id`` should hold one text; rows
+    without ``doc_id`` stay whole.
     Passages compare by 64-bit hashes. Other columns are not read.
     """
     texts = documents.select("doc_id", "text")
     kinds = "doc_id bigint, anchor bigint, whole bigint, start int, length int"
-    runs = texts.mapInArrow(lambda b: _runs(b, length), kinds)
+    runs = texts.where(F.col("doc_id").isNotNull()).mapInArrow(lambda b: _runs(b, length), kinds)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // (_BUCKET_ROWS * 16) + 1
     settled = (
