@@ -6,9 +6,10 @@ further on give the buckets of ``2n`` bytes, up to whole passages. Identifiers a
 64-bit hashes, so texts in different tasks agree on them without a global sort.
 
 Only few buckets travel. Passages that start next to each other share the
-smallest ``ANCHOR``-byte bucket inside them, and such a run travels as one row.
-Runs equal as a whole are settled at once; single passages are compared only
-where runs share an anchor but differ.
+smallest bucket of a shorter length inside them, their anchor, and such a run
+travels as one row. Runs equal as a whole are settled at once. Where runs share
+an anchor but differ, their passages are cut into runs again by longer anchors,
+and single passages are compared only where these still differ.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from recspark.llm.words import Texts, mix, read_texts, slices
 
-ANCHOR = 16
+ANCHORS = (16, 32)
 _BUCKET_ROWS = 500_000
 
 
@@ -33,15 +34,15 @@ def _refine(ids: np.ndarray, offset: int) -> np.ndarray:
     return mix(ids * np.uint64(3) + ahead)
 
 
-def _passages(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all passages, their text, their identifiers and the smallest anchor inside each."""
+def _passages(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all passages, their text, their identifiers and the smallest ``anchor``-byte bucket in each."""
     ids, size, anchors = mix(texts.data.astype(np.uint64) + np.uint64(1)), 1, None
     while size < length:
         step = min(size, length - size)
         ids, size = _refine(ids, step), size + step
-        if size == ANCHOR:
+        if size == anchor:
             anchors = ids
-    least, span, wanted = anchors, 1, length - ANCHOR + 1
+    least, span, wanted = anchors, 1, length - anchor + 1
     while span < wanted:
         step = min(span, wanted - span)
         least = np.minimum(least, np.concatenate([least[step:], np.zeros(min(step, len(least)), np.uint64)]))
@@ -51,28 +52,41 @@ def _passages(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return start, text[start], ids[start], least[start]
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row per run of neighbouring passages with the same smallest anchor."""
+def _asked(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterator[tuple]:
+    """Held texts and their passages, only those starting in the listed ``spans`` where a batch has that column."""
     for batch in batches:
-        for part in slices(batch):
+        chosen = "spans" in batch.schema.names
+        for part in slices(batch.filter(batch.column("spans").is_valid()) if chosen else batch):
             texts = read_texts(part.column("text"))
-            start, text, ids, anchor = _passages(texts, length)
-            new = np.ones(len(start), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-            first = np.flatnonzero(new)
-            # The first and last passage of a run span all its bytes while the run is no longer than a passage.
-            place = np.arange(len(start)) - np.repeat(first, np.diff([*first, len(start)])) if len(start) else start
-            first = np.flatnonzero(place % length == 0)
-            count = np.diff([*first, len(start)]) if len(start) else first
-            whole = mix(mix(ids[first] * np.uint64(3) + ids[first + count - 1]) + count.astype(np.uint64))
-            columns = {
-                "anchor": anchor[first].view(np.int64),
-                "whole": whole.view(np.int64),
-                "start": (start[first] - texts.offsets[text[first]]).astype(np.int32),
-                "length": count.astype(np.int32),
-            }
-            held = part.column("doc_id").take(pa.array(text[first]))
-            yield pa.RecordBatch.from_arrays([held, *map(pa.array, columns.values())], names=["doc_id", *columns])
+            passages = _passages(texts, length, anchor)
+            if chosen:
+                wanted = _covered(part.column("spans"), texts, 1)[passages[0]]
+                passages = tuple(column[wanted] for column in passages)
+            yield part.column("doc_id"), texts, *passages
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterator[pa.RecordBatch]:
+    """One row per run of neighbouring passages with the same smallest anchor.
+
+    The low 16 bits of ``whole`` hold the number of passages, the others a hash of all bytes.
+    """
+    for doc, texts, start, text, ids, least in _asked(batches, length, anchor):
+        new = np.ones(len(start), bool)
+        new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (np.diff(start) != 1)
+        first = np.flatnonzero(new)
+        # The first and last passage of a run span all its bytes while the run is no longer than a passage.
+        place = np.arange(len(start)) - np.repeat(first, np.diff([*first, len(start)])) if len(start) else start
+        first = np.flatnonzero(place % length == 0)
+        count = np.diff([*first, len(start)]) if len(start) else first
+        whole = mix(mix(ids[first] * np.uint64(3) + ids[first + count - 1]) + count.astype(np.uint64))
+        whole = (whole & ~np.uint64(0xFFFF)) | count.astype(np.uint64)
+        columns = {
+            "anchor": least[first].view(np.int64),
+            "whole": whole.view(np.int64),
+            "start": (start[first] - texts.offsets[text[first]]).astype(np.int32),
+        }
+        held = doc.take(pa.array(text[first]))
+        yield pa.RecordBatch.from_arrays([held, *map(pa.array, columns.values())], names=["doc_id", *columns])
 
 
 def _settle(runs: pa.Table) -> pa.Table:
@@ -89,8 +103,9 @@ def _settle(runs: pa.Table) -> pa.Table:
     several &= np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
     open_ = ~covered & several[group]
     keep = covered | open_
-    chosen = runs.take(pa.array(order[keep])).select(["doc_id", "start", "length"])
-    return chosen.append_column("open", pa.array(open_[keep]))
+    chosen = runs.take(pa.array(order[keep])).select(["doc_id", "start"])
+    length = (whole[keep] & 0xFFFF).astype(np.int32)
+    return chosen.append_column("length", pa.array(length)).append_column("open", pa.array(open_[keep]))
 
 
 def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -99,39 +114,39 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     Passages overlap and are judged on the texts as given. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and ``kept``, the
     remaining bytes. A null text counts as empty and texts shorter than
-    ``length`` stay whole. Rows with equal ``doc_id`` should hold one text; rows
+    ``length`` stay whole; ``length`` lies between 33 and 65,535. Rows with equal ``doc_id`` should hold one text; rows
     without ``doc_id`` stay whole.
     Passages compare by 64-bit hashes. Other columns are not read.
     """
+    if not ANCHORS[-1] < length < 1 << 16:
+        raise ValueError(f"passages of {length} bytes are not supported")
     texts = documents.select("doc_id", "text")
-    kinds = "doc_id bigint, anchor bigint, whole bigint, start int, length int"
-    runs = texts.where(F.col("doc_id").isNotNull()).mapInArrow(lambda b: _runs(b, length), kinds)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // (_BUCKET_ROWS * 16) + 1
-    settled = (
-        runs.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-        .applyInArrow(_settle, "doc_id bigint, start int, length int, open boolean")
-        .checkpoint()
-    )
     spans = F.collect_list(F.struct("start", "length")).alias("spans")
 
+    def settle(asked: DataFrame, anchor: int) -> DataFrame:
+        runs = asked.mapInArrow(lambda b: _runs(b, length, anchor), "doc_id bigint, anchor bigint, whole bigint, start int")
+        # A run is half as long as the stretch of anchors in a passage, on average.
+        buckets = 2 * total // (_BUCKET_ROWS * (length - anchor)) + 1
+        bucket = F.pmod("anchor", F.lit(buckets)).alias("bucket")
+        return runs.groupBy(bucket).applyInArrow(_settle, "doc_id bigint, start int, length int, open boolean")
+
+    def still_open(settled: DataFrame) -> DataFrame:
+        # A left join like the last one, so that Spark shuffles the texts once for all.
+        return texts.join(settled.where("open").groupBy("doc_id").agg(spans), "doc_id", "left")
+
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.filter(batch.column("spans").is_valid())):
-                found = read_texts(part.column("text"))
-                start, text, ids, _ = _passages(found, length)
-                wanted = _covered(part.column("spans"), found, 1)[start]
-                place = (start - found.offsets[text])[wanted].astype(np.int32)
-                held = part.column("doc_id").take(pa.array(text[wanted]))
-                columns = [held, pa.array(place), pa.array(ids[wanted].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "passage"])
-
-    asked = settled.where("open").groupBy("doc_id").agg(spans)
-    # A left join like the last one, so that Spark shuffles the texts once for both.
-    single = texts.join(asked, "doc_id", "left").mapInArrow(passages, "doc_id bigint, start int, passage bigint")
+        for doc, found, start, text, ids, _ in _asked(batches, length, ANCHORS[-1]):
+            place = (start - found.offsets[text]).astype(np.int32)
+            columns = [doc.take(pa.array(text)), pa.array(place), pa.array(ids.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "passage"])
+
+    coarse = settle(texts.where(F.col("doc_id").isNotNull()), ANCHORS[0]).checkpoint()
+    fine = settle(still_open(coarse), ANCHORS[1])
+    single = still_open(fine).mapInArrow(passages, "doc_id bigint, start int, passage bigint")
     first = F.min("doc_id").over(Window.partitionBy("passage"))
     single = single.withColumn("_first", first).where(F.col("doc_id") > F.col("_first"))
-    removed = settled.where("NOT open").select("doc_id", "start", "length")
+    removed = coarse.union(fine).where("NOT open").select("doc_id", "start", "length")
     removed = removed.union(single.select("doc_id", "start", F.lit(1))).groupBy("doc_id").agg(spans)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
