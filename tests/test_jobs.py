@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ def test_load_job_publishes_and_reruns_identically(spark, small_dir, scratch):
     paths = deliveries.run_load(spark, *lines, scratch)
     assert set(paths) == set(deliveries.LOAD_TABLES)
     tables = [n for n in deliveries.LOAD_TABLES if n != "search_documents"]
-    first = _snapshot(spark, scratch, tables)
+    first = _snapshot(spark, deliveries.current_load(spark, scratch), tables)
     deliveries.run_load(spark, *lines, scratch)
+    scratch = deliveries.current_load(spark, scratch)
     assert _snapshot(spark, scratch, tables) == first
     for table, delivered in zip(("anime_lines", "rating_lines", "tag_lines"), lines):
         rejected = read_table(spark, scratch, "rejected_lines").where(F.col("source") == table).count()
@@ -80,11 +83,44 @@ def test_load_can_fail_before_publishing(spark, scratch):
     with pytest.raises(deliveries.RejectedLinesError, match="anime_lines"):
         deliveries.run_load(spark, bad, good_ratings, good_tags, scratch, on_error="fail")
     paths = deliveries.run_load(spark, bad, good_ratings, good_tags, scratch)
-    assert read_table(spark, scratch, "catalog").count() == 1
-    assert read_table(spark, scratch, "rejected_lines").count() == 1
+    loaded = deliveries.current_load(spark, scratch)
+    assert read_table(spark, loaded, "catalog").count() == 1
+    assert read_table(spark, loaded, "rejected_lines").count() == 1
     assert "catalog" in paths
 
 
+def test_load_that_fails_midway_leaves_the_tables_before_it(spark, scratch, monkeypatch):
+    import pytest
+
+    def load(title):
+        rows = [f"{title},Title,TV,12,7.00,5"], ["1,1,8,100"], ["1,Action"]
+        deliveries.run_load(spark, *(fixtures.lines(spark, r) for r in rows), scratch)
+
+    def fail(*args, **kwargs):
+        raise OSError("disk full")
+
+    load(1)
+    before = deliveries.current_load(spark, scratch)
+    with monkeypatch.context() as patched:
+        patched.setattr(deliveries, "write_clustered", fail)
+        with pytest.raises(OSError):
+            load(2)
+    assert deliveries.current_load(spark, scratch) == before
+    assert [r.anime_id for r in read_table(spark, before, "catalog").collect()] == [1]
+    load(2)
+    assert [r.anime_id for r in read_table(spark, deliveries.current_load(spark, scratch), "catalog").collect()] == [2]
+
+
+def test_load_from_text_files(spark, scratch):
+    # Made-up deliveries; "oops" is a deliberately corrupted line.
+    for name, text in {"anime": "1,Title,TV,12,7.00,5\noops\n", "ratings": "1,1,8,100\n", "tags": "1,Space\n1,Action\n"}.items():
+        folder = Path(scratch, name)
+        folder.mkdir()
+        (folder / "delivery.csv").write_text(text)
+    rows = deliveries.load_files_job(spark, scratch).collect()
+    assert [(r.file, r.line_no, r.anime_id, r.genre) for r in rows] == [("delivery.csv", 1, 1, "Action|Space")]
+
+
 def test_parse_job_writes_quarantine_beside_parsed_tables(spark, small_dir, scratch):
     lines = {n: read_input(spark, small_dir, n) for n in ("anime_lines", "rating_lines", "tag_lines")}
     paths = deliveries.run_parse(spark, lines["anime_lines"], lines["rating_lines"], lines["tag_lines"], scratch)
