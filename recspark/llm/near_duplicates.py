@@ -41,10 +41,10 @@ def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     whole = []
     for text in np.flatnonzero((count > 0) & (count < size)):
         first, last = np.searchsorted(words.text, [text, text + 1])
-        value = np.uint64(last - first)
+        value = np.array([last - first], np.uint64)
         for word in words.hash[first:last]:
-            value = mix(np.array([value * np.uint64(3) + word]))[0]
-        whole.append((value, text))
+            value = mix(value * np.uint64(3) + word)
+        whole.append((value[0], text))
     hashes = np.concatenate([run, np.array([v for v, _ in whole], np.uint64)])
     text = np.concatenate([words.text[start], np.array([t for _, t in whole], np.int64)])
     _, once = np.unique(within(hashes, text), return_index=True)
