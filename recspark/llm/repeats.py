@@ -9,7 +9,8 @@ Only few buckets travel. Passages that start next to each other share the
 smallest bucket of a shorter length inside them, their anchor, and such a run
 travels as one row. Runs equal as a whole are settled at once. Where runs share
 an anchor but differ, their passages are cut into runs again by longer anchors,
-and single passages are compared only where these still differ.
+and single passages are compared only where these still differ. Runs travel as
+packed bytes, 24 for each.
 """
 
 from __future__ import annotations
@@ -18,13 +19,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recspark.llm.words import Texts, mix, read_texts, slices
 
 ANCHORS = (16, 32)
 _BUCKET_ROWS = 500_000
+_PACKED_RUNS = 500_000
+_CROWD = 1_000
+_ASKED, _COVERED, _OPEN = range(3)
+_RUN = np.dtype([("whole", np.uint64), ("anchor", np.uint32), ("start", np.int32), ("doc", np.int64)])
 
 
 def _refine(ids: np.ndarray, offset: int) -> np.ndarray:
@@ -65,47 +70,105 @@ def _asked(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Itera
             yield part.column("doc_id"), texts, *passages
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    """One row per run of neighbouring passages with the same smallest anchor.
+def _runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Packed runs of neighbouring passages with the same smallest anchor.
 
-    The low 16 bits of ``whole`` hold the number of passages, the others a hash of all bytes.
+    The low 16 bits of ``whole`` hold the number of passages, the others a hash of
+    all bytes. Anchors as long as a passage give every passage a run of its own.
     """
+    longest = length if anchor < length else 1
+    keys, held = [], []
     for doc, texts, start, text, ids, least in _asked(batches, length, anchor):
+        if not len(start):
+            continue
         new = np.ones(len(start), bool)
         new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (np.diff(start) != 1)
         first = np.flatnonzero(new)
         # The first and last passage of a run span all its bytes while the run is no longer than a passage.
-        place = np.arange(len(start)) - np.repeat(first, np.diff([*first, len(start)])) if len(start) else start
-        first = np.flatnonzero(place % length == 0)
-        count = np.diff([*first, len(start)]) if len(start) else first
-        whole = mix(mix(ids[first] * np.uint64(3) + ids[first + count - 1]) + count.astype(np.uint64))
-        whole = (whole & ~np.uint64(0xFFFF)) | count.astype(np.uint64)
-        columns = {
-            "anchor": least[first].view(np.int64),
-            "whole": whole.view(np.int64),
-            "start": (start[first] - texts.offsets[text[first]]).astype(np.int32),
-        }
-        held = doc.take(pa.array(text[first]))
-        yield pa.RecordBatch.from_arrays([held, *map(pa.array, columns.values())], names=["doc_id", *columns])
-
-
-def _settle(runs: pa.Table) -> pa.Table:
-    """Runs that an earlier document holds as a whole, and those (``open``) to compare passage by passage."""
-    doc, anchor, whole = (runs[c].to_numpy() for c in ("doc_id", "anchor", "whole"))
-    order = np.lexsort((doc, whole, anchor))
-    doc, anchor, whole = doc[order], anchor[order], whole[order]
-    new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-    new_whole = new_anchor | np.concatenate([[True], whole[1:] != whole[:-1]])
-    covered = doc > doc[np.flatnonzero(new_whole)][np.cumsum(new_whole) - 1]
-    group = np.cumsum(new_anchor) - 1
+        place = np.arange(len(start)) - np.repeat(first, np.diff([*first, len(start)]))
+        first = np.flatnonzero(place % longest == 0)
+        count = np.diff([*first, len(start)]).astype(np.uint64)
+        whole = mix(mix(ids[first] * np.uint64(3) + ids[first + count.astype(np.int64) - 1]) + count)
+        runs = np.zeros(len(first), _RUN)
+        runs["whole"] = (whole & ~np.uint64(0xFFFF)) | count
+        runs["anchor"] = least[first] & np.uint64(0xFFFFFFFF)
+        runs["start"] = start[first] - texts.offsets[text[first]]
+        runs["doc"] = doc.to_numpy()[text[first]]
+        bucket = (least[first] >> np.uint64(32)) % np.uint64(buckets)
+        keys.append((bucket << np.uint64(32)) | runs["anchor"])
+        held.append(runs)
+        if sum(map(len, held)) >= _PACKED_RUNS:
+            yield _pack(np.concatenate(keys), np.concatenate(held), buckets)
+            keys, held = [], []
+    if held:
+        yield _pack(np.concatenate(keys), np.concatenate(held), buckets)
+
+
+def _judge(key: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Order runs by ``key``, their anchor, and tell which of them an earlier document holds.
+
+    Returns the order and, in that order, the number of each run's anchor and of
+    its distinct run, whether an earlier document holds the whole run, and
+    whether it is still open: runs of several documents share the anchor but differ.
+    """
+    order = np.lexsort((runs["doc"], runs["whole"], key))
+    key, whole, doc = key[order], runs["whole"][order], runs["doc"][order]
+    new_key, new_whole = np.ones((2, len(order)), bool)
+    new_key[1:] = key[1:] != key[:-1]
+    new_whole[1:] = new_key[1:] | (whole[1:] != whole[:-1])
+    group, distinct = np.cumsum(new_key) - 1, np.cumsum(new_whole) - 1
+    covered = doc > doc[new_whole][distinct]
+    starts = np.flatnonzero(new_key)
+    if not len(starts):
+        return order, group, distinct, covered, covered
     several = np.bincount(group, new_whole) > 1
-    starts = np.flatnonzero(new_anchor)
     several &= np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
-    open_ = ~covered & several[group]
-    keep = covered | open_
-    chosen = runs.take(pa.array(order[keep])).select(["doc_id", "start"])
-    length = (whole[keep] & 0xFFFF).astype(np.int32)
-    return chosen.append_column("length", pa.array(length)).append_column("open", pa.array(open_[keep]))
+    return order, group, distinct, covered, ~covered & several[group]
+
+
+def _pack(key: np.ndarray, runs: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket with all its runs as bytes.
+
+    What can be told from these runs alone is settled here and spread over all
+    buckets by document, so that no bucket receives every copy of a frequent
+    run. Of an anchor with more than ``_CROWD`` different runs, two witnesses tell
+    its bucket that runs differ, and all of them stay open.
+    """
+    order, group, distinct, covered, open_ = _judge(key, runs)
+    key, runs = key[order], runs[order]
+    crowded = open_ & (np.bincount(group, ~covered)[group] > _CROWD)
+    state = np.select([covered, crowded], [_COVERED, _OPEN], _ASKED)
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    once = np.diff(distinct, prepend=-1) > 0
+    witness = np.flatnonzero(crowded & once & (distinct - distinct[starts][group] < 2))
+    bucket = np.where(state == _ASKED, key >> np.uint64(32), runs["doc"].astype(np.uint64) % np.uint64(buckets))
+    bucket = np.concatenate([bucket, key[witness] >> np.uint64(32)]).astype(np.int64)
+    state = np.concatenate([state, np.full(len(witness), _ASKED)])
+    order = np.lexsort((state, bucket))
+    bucket, state, runs = bucket[order], state[order], np.concatenate([runs, runs[witness]])[order]
+    edge = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(state, prepend=-1))
+    ends = pa.py_buffer((np.append(edge, len(runs)) * _RUN.itemsize).astype(np.int32))
+    packed = pa.Array.from_buffers(pa.binary(), len(edge), [None, ends, pa.py_buffer(runs.tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array(bucket[edge]), pa.array(state[edge]), packed], names=["bucket", "state", "runs"])
+
+
+def _settle(packed: pa.Table) -> pa.Table:
+    """Runs that an earlier document holds as a whole, and those (``open``) to compare by longer anchors."""
+    rows = list(zip(packed["state"].to_pylist(), packed["runs"].to_pylist(), strict=True))
+    asked, covered, open_ = (
+        np.frombuffer(b"".join(runs for state, runs in rows if state == wanted), _RUN)
+        for wanted in (_ASKED, _COVERED, _OPEN)
+    )
+    order, _, _, gone, differ = _judge(asked["anchor"], asked)
+    covered = np.concatenate([covered, asked[order[gone]]])
+    found = np.concatenate([covered, open_, asked[order[differ]]])
+    columns = {
+        "doc_id": found["doc"].copy(),
+        "start": found["start"].copy(),
+        "length": (found["whole"] & np.uint64(0xFFFF)).astype(np.int32),
+        "open": np.arange(len(found)) >= len(covered),
+    }
+    return pa.table(columns)
 
 
 def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -125,29 +188,19 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     spans = F.collect_list(F.struct("start", "length")).alias("spans")
 
     def settle(asked: DataFrame, anchor: int) -> DataFrame:
-        runs = asked.mapInArrow(lambda b: _runs(b, length, anchor), "doc_id bigint, anchor bigint, whole bigint, start int")
         # A run is half as long as the stretch of anchors in a passage, on average.
-        buckets = 2 * total // (_BUCKET_ROWS * (length - anchor)) + 1
-        bucket = F.pmod("anchor", F.lit(buckets)).alias("bucket")
-        return runs.groupBy(bucket).applyInArrow(_settle, "doc_id bigint, start int, length int, open boolean")
+        buckets = 2 * total // (_BUCKET_ROWS * (length - ANCHORS[0])) + 1
+        runs = asked.mapInArrow(lambda b: _runs(b, length, anchor, buckets), "bucket bigint, state bigint, runs binary")
+        return runs.groupBy("bucket").applyInArrow(_settle, "doc_id bigint, start int, length int, open boolean")
 
     def still_open(settled: DataFrame) -> DataFrame:
         # A left join like the last one, so that Spark shuffles the texts once for all.
         return texts.join(settled.where("open").groupBy("doc_id").agg(spans), "doc_id", "left")
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, found, start, text, ids, _ in _asked(batches, length, ANCHORS[-1]):
-            place = (start - found.offsets[text]).astype(np.int32)
-            columns = [doc.take(pa.array(text)), pa.array(place), pa.array(ids.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "passage"])
-
     coarse = settle(texts.where(F.col("doc_id").isNotNull()), ANCHORS[0]).checkpoint()
     fine = settle(still_open(coarse), ANCHORS[1])
-    single = still_open(fine).mapInArrow(passages, "doc_id bigint, start int, passage bigint")
-    first = F.min("doc_id").over(Window.partitionBy("passage"))
-    single = single.withColumn("_first", first).where(F.col("doc_id") > F.col("_first"))
-    removed = coarse.union(fine).where("NOT open").select("doc_id", "start", "length")
-    removed = removed.union(single.select("doc_id", "start", F.lit(1))).groupBy("doc_id").agg(spans)
+    single = settle(still_open(fine), length)
+    removed = coarse.union(fine).union(single).where("NOT open").groupBy("doc_id").agg(spans)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
