@@ -24,29 +24,32 @@ from pyspark.sql import functions as F
 
 from recspark.llm.words import Texts, mix, read_texts, slices
 
-ANCHORS = (16, 32)
+ANCHORS = (16, 32, 42)
 _BUCKET_ROWS = 500_000
 _PACKED_RUNS = 500_000
 _CROWD = 1_000
+_SLICE_BYTES = 1 << 17
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _ASKED, _COVERED, _OPEN = range(3)
 _RUN = np.dtype([("whole", np.uint64), ("anchor", np.uint32), ("start", np.int32), ("doc", np.int64)])
 
 
 def _refine(ids: np.ndarray, offset: int) -> np.ndarray:
     """Identifiers of longer substrings from those at each position and ``offset`` later."""
-    ahead = np.zeros(len(ids), np.uint64)
-    ahead[: max(len(ids) - offset, 0)] = ids[offset:]
-    return mix(ids * np.uint64(3) + ahead)
+    longer = ids * _ODD
+    longer[: max(len(ids) - offset, 0)] += ids[offset:]
+    longer ^= longer >> np.uint64(32)
+    return longer
 
 
 def _passages(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all passages, their text, their identifiers and the smallest ``anchor``-byte bucket in each."""
     ids, size, anchors = mix(texts.data.astype(np.uint64) + np.uint64(1)), 1, None
-    while size < length:
-        step = min(size, length - size)
-        ids, size = _refine(ids, step), size + step
-        if size == anchor:
-            anchors = ids
+    for target in (anchor, length):
+        while size < target:
+            step = min(size, target - size)
+            ids, size = _refine(ids, step), size + step
+        anchors = ids if anchors is None else anchors
     least, span, wanted = anchors, 1, length - anchor + 1
     while span < wanted:
         step = min(span, wanted - span)
@@ -57,17 +60,32 @@ def _passages(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, np.nd
     return start, text[start], ids[start], least[start]
 
 
+def _begins(inside: np.ndarray, texts: Texts) -> np.ndarray:
+    """First bytes of the stretches of marked bytes, none of which spans two texts."""
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = texts.offsets[:-1][texts.lengths > 0]
+    begins[edges] = inside[edges]
+    return begins
+
+
 def _asked(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterator[tuple]:
     """Held texts and their passages, only those starting in the listed ``spans`` where a batch has that column."""
     for batch in batches:
         chosen = "spans" in batch.schema.names
-        for part in slices(batch.filter(batch.column("spans").is_valid()) if chosen else batch):
+        for part in slices(batch.filter(batch.column("spans").is_valid()) if chosen else batch, size=_SLICE_BYTES):
             texts = read_texts(part.column("text"))
-            passages = _passages(texts, length, anchor)
-            if chosen:
-                wanted = _covered(part.column("spans"), texts, 1)[passages[0]]
-                passages = tuple(column[wanted] for column in passages)
-            yield part.column("doc_id"), texts, *passages
+            if not chosen:
+                yield part.column("doc_id"), texts, *_passages(texts, length, anchor)
+                continue
+            inside = _covered(part.column("spans"), texts, length)
+            place = np.flatnonzero(inside)
+            edges = np.append(np.flatnonzero(_begins(inside, texts)[place]), len(place))
+            start, _, ids, least = _passages(Texts(texts.data[place], edges), length, anchor)
+            start = place[start]
+            wanted = _covered(part.column("spans"), texts, 1)[start]
+            start, ids, least = start[wanted], ids[wanted], least[wanted]
+            yield part.column("doc_id"), texts, start, np.searchsorted(texts.offsets, start, "right") - 1, ids, least
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -85,9 +103,9 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int, buckets:
         new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (np.diff(start) != 1)
         first = np.flatnonzero(new)
         # The first and last passage of a run span all its bytes while the run is no longer than a passage.
-        place = np.arange(len(start)) - np.repeat(first, np.diff([*first, len(start)]))
+        place = np.arange(len(start)) - np.repeat(first, np.diff(first, append=len(start)))
         first = np.flatnonzero(place % longest == 0)
-        count = np.diff([*first, len(start)]).astype(np.uint64)
+        count = np.diff(first, append=len(start)).astype(np.uint64)
         whole = mix(mix(ids[first] * np.uint64(3) + ids[first + count.astype(np.int64) - 1]) + count)
         runs = np.zeros(len(first), _RUN)
         runs["whole"] = (whole & ~np.uint64(0xFFFF)) | count
@@ -135,17 +153,19 @@ def _pack(key: np.ndarray, runs: np.ndarray, buckets: int) -> pa.RecordBatch:
     its bucket that runs differ, and all of them stay open.
     """
     order, group, distinct, covered, open_ = _judge(key, runs)
-    key, runs = key[order], runs[order]
+    key, doc = key[order], runs["doc"][order]
     crowded = open_ & (np.bincount(group, ~covered)[group] > _CROWD)
     state = np.select([covered, crowded], [_COVERED, _OPEN], _ASKED)
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     once = np.diff(distinct, prepend=-1) > 0
     witness = np.flatnonzero(crowded & once & (distinct - distinct[starts][group] < 2))
-    bucket = np.where(state == _ASKED, key >> np.uint64(32), runs["doc"].astype(np.uint64) % np.uint64(buckets))
+    bucket = np.where(state == _ASKED, key >> np.uint64(32), doc.astype(np.uint64) % np.uint64(buckets))
     bucket = np.concatenate([bucket, key[witness] >> np.uint64(32)]).astype(np.int64)
     state = np.concatenate([state, np.full(len(witness), _ASKED)])
-    order = np.lexsort((state, bucket))
-    bucket, state, runs = bucket[order], state[order], np.concatenate([runs, runs[witness]])[order]
+    place = np.concatenate([order, order[witness]])
+    # Inside a row, runs of one document stay together, which compresses best.
+    order = np.lexsort((place, state, bucket))
+    bucket, state, runs = bucket[order], state[order], runs[place[order]]
     edge = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(state, prepend=-1))
     ends = pa.py_buffer((np.append(edge, len(runs)) * _RUN.itemsize).astype(np.int32))
     packed = pa.Array.from_buffers(pa.binary(), len(edge), [None, ends, pa.py_buffer(runs.tobytes())])
@@ -181,7 +201,7 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     without ``doc_id`` stay whole.
     Passages compare by 64-bit hashes. Other columns are not read.
     """
-    if not ANCHORS[-1] < length < 1 << 16:
+    if not 32 < length < 1 << 16:
         raise ValueError(f"passages of {length} bytes are not supported")
     texts = documents.select("doc_id", "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -197,26 +217,24 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         # A left join like the last one, so that Spark shuffles the texts once for all.
         return texts.join(settled.where("open").groupBy("doc_id").agg(spans), "doc_id", "left")
 
-    coarse = settle(texts.where(F.col("doc_id").isNotNull()), ANCHORS[0]).checkpoint()
-    fine = settle(still_open(coarse), ANCHORS[1])
-    single = settle(still_open(fine), length)
-    removed = coarse.union(fine).union(single).where("NOT open").groupBy("doc_id").agg(spans)
+    settled = settle(texts.where(F.col("doc_id").isNotNull()), ANCHORS[0]).checkpoint()
+    removed = settled.where("NOT open")
+    for anchor in (*(a for a in ANCHORS[1:] if a < length), length):
+        settled = settle(still_open(settled), anchor)
+        removed = removed.union(settled.where("NOT open"))
+    removed = removed.groupBy("doc_id").agg(spans)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 found = read_texts(part.column("text"))
                 gone = _covered(part.column("spans"), found, length)
-                begins = gone.copy()
-                begins[1:] &= ~gone[:-1]
-                edges = found.offsets[:-1][found.lengths > 0]
-                begins[edges] = gone[edges]
                 lost = found.sums(gone)
                 ends = np.concatenate([[0], np.cumsum(found.lengths - lost)]).astype(np.int32)
                 kept = pa.Array.from_buffers(
                     pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(found.data[~gone].tobytes())]
                 )
-                columns = [part.column("doc_id"), *map(pa.array, (found.lengths, lost, found.sums(begins))), kept]
+                columns = [part.column("doc_id"), *map(pa.array, (found.lengths, lost, found.sums(_begins(gone, found)))), kept]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
