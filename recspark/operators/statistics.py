@@ -84,6 +84,15 @@ def user_activity(ratings: DataFrame, sentinel: float = SENTINEL) -> DataFrame:
     )
 
 
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest rating of each item; of equally late ones the highest.
+
+    Re-sent and superseded rows go, in whatever order they arrived.
+    """
+    latest = F.max(F.struct("timestmp", "rating")).alias("latest")
+    return ratings.groupBy("user_id", "anime_id").agg(latest).select("user_id", "anime_id", "latest.rating", "latest.timestmp")
+
+
 def rating_histogram(ratings: DataFrame, item: str = "anime_id") -> DataFrame:
     """Rating rows per ``(item, rating)`` value, the -1 sentinel included."""
     return ratings.groupBy(item, "rating").agg(F.count(F.lit(1)).alias("count"))

@@ -61,6 +61,10 @@ FROM user_ratings GROUP BY user_id"""
 
 RATING_HISTOGRAM_SQL = "SELECT anime_id, rating, count(*) AS count FROM user_ratings GROUP BY anime_id, rating"
 
+CURRENT_RATINGS_SQL = """SELECT user_id, anime_id, rating, timestmp FROM user_ratings
+QUALIFY row_number() OVER (
+  PARTITION BY user_id, anime_id ORDER BY timestmp DESC NULLS LAST, rating DESC NULLS LAST) = 1"""
+
 # The monthly counts as Spark SQL over a named view, with the registered
 # year_month function; DuckDB's reference is the plain monthly statement.
 MONTHLY_COUNTS_SPARK_SQL = """SELECT year_month(timestmp, 'UTC') AS yearmonth, anime_id, count(*) AS count
@@ -146,6 +150,11 @@ def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
     return st.rating_histogram(_ratings(spark, root))
 
 
+def current_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest rating of each title by each user, without re-sent and superseded rows."""
+    return st.current_ratings(_ratings(spark, root))
+
+
 def run_statistics(
     catalog: DataFrame,
     tags: DataFrame,

@@ -34,3 +34,11 @@ def test_year_month_keeps_every_row(spark, small_dir):
     tagged = st.with_year_month(ratings)
     assert tagged.count() == ratings.count()
     assert tagged.where(F.col("yearmonth").isNull()).count() == 0
+
+
+def test_current_ratings_keep_the_latest_whatever_the_order(spark):
+    rows = [(1, 7, 9.0, 50), (1, 7, 4.0, 80), (1, 7, 6.0, 80), (1, 7, 6.0, 80), (1, 8, 5.0, 10), (2, 7, 3.0, 5), (2, 7, -1.0, 6)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, anime_id bigint, rating double, timestmp bigint")
+    once = st.current_ratings(ratings)
+    assert sorted(map(tuple, once.collect())) == [(1, 7, 6.0, 80), (1, 8, 5.0, 10), (2, 7, -1.0, 6)]
+    assert sorted(st.current_ratings(once).collect()) == sorted(once.collect())

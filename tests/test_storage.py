@@ -49,3 +49,9 @@ def test_lookups_write_their_copy_once(spark, small_dir):
     second = storage.ratings_by_user_lookup(spark, small_dir, 2)
     assert second.inputFiles() == files
     assert first.where("user_id <> 1").count() == 0 and first.count() > 0
+
+
+def test_title_lookup_reuses_its_copies(spark, small_dir):
+    files = storage.title_lookup(spark, small_dir).inputFiles()
+    assert storage.title_lookup(spark, small_dir, 2).inputFiles() == files
+    assert storage.title_lookup(spark, small_dir, -5).count() == 0
