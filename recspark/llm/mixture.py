@@ -5,6 +5,8 @@ The mix holds as many words as all documents together and is written as
 by one, each to the source with the highest quotient of its target and the odd
 number after its blocks so far. Consecutive blocks of that order fill the
 shards, so every shard gets whole blocks in nearly the target proportions.
+Blocks grow with the corpus. A source whose target is below ``FEWEST_BLOCKS``
+blocks is therefore taken to the word instead, in equal parts for all shards.
 
 A source's documents stand in a seeded order, end to end, and its quota takes
 blocks from the start of that order, beginning again when the source is used
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from recspark.llm.positions import slice_totals, with_positions
 
+FEWEST_BLOCKS = 100
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
@@ -65,25 +68,30 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most_repeats: int)
     )
 
 
-def block_quotas(targets: DataFrame, shards: int, blocks_per_shard: int) -> DataFrame:
-    """Blocks of the mix per source: ``quota`` and ``shard_ends``, its blocks up to the end of each shard.
+def source_quotas(targets: DataFrame, shards: int, blocks_per_shard: int) -> DataFrame:
+    """Words of the mix per source: ``quota`` and ``shard_ends``, its words up to the end of each shard.
 
     At most ``shards * blocks_per_shard`` blocks plus two per source are ranked,
     however large the corpus is.
     """
     blocks = shards * blocks_per_shard
-    share = F.col("target") / F.col("total_size") * blocks
+    per_block = F.col("total_size") / blocks
+    wanted = targets.where(F.col("target") > 0).withColumn("_share", F.col("target") / per_block)
+    large = wanted.where(F.col("_share") >= FEWEST_BLOCKS)
     ranked = Window.orderBy(F.desc("_quotient"), F.col("source").isNull(), "source")
     seats = (
-        targets.where(F.col("target") > 0)
-        .select("source", "target", F.explode(F.sequence(F.lit(0), F.ceil(share).cast("int"))).alias("_seat"))
+        large.withColumn("_blocks", F.round(F.sum("_share").over(Window.partitionBy())))
+        .withColumn("_seat", F.explode(F.sequence(F.lit(0), F.ceil("_share").cast("int"))))
         .withColumn("_quotient", F.col("target") / (2 * F.col("_seat") + 1))
         .withColumn("_place", F.row_number().over(ranked) - 1)
-        .where(F.col("_place") < blocks)
-        .withColumn("_shard", F.floor(F.col("_place") / blocks_per_shard))
+        .where(F.col("_place") < F.col("_blocks"))
+        .withColumn("_shard", F.floor(F.col("_place") * shards / F.col("_blocks")))
     )
-    ends = [F.count_if(F.col("_shard") <= s) for s in range(shards)]
-    return seats.groupBy("source").agg(F.count("*").alias("quota"), F.array(*ends).alias("shard_ends"))
+    ends = [F.count_if(F.col("_shard") <= s) * F.first(per_block) for s in range(shards)]
+    in_blocks = seats.groupBy("source").agg((F.count("*") * F.first(per_block)).alias("quota"), F.array(*ends).alias("shard_ends"))
+    parts = F.array(*[F.col("target") * (s + 1) / shards for s in range(shards)])
+    in_words = wanted.where(F.col("_share") < FEWEST_BLOCKS).select("source", F.col("target").alias("quota"), parts.alias("shard_ends"))
+    return in_blocks.union(in_words)
 
 
 def mix_sources(
@@ -108,7 +116,6 @@ def mix_sources(
     is taken 0 times. Repeated rows count each. An empty table gives an empty
     result. The order depends on ``seed`` and ``doc_id`` only, so reruns agree.
     """
-    blocks = shards * blocks_per_shard
     order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
     sized = documents.select(
         "doc_id",
@@ -122,20 +129,16 @@ def mix_sources(
     sizes = totals.groupBy("_group").agg(F.sum("_total").alias("source_size"))
     source = F.when(F.col("_group") != "", F.expr("substring(_group, 2)"))
     targets = source_targets(sizes.select(source.alias("source"), "source_size"), weights, most_repeats)
-    quotas = targets.select(_source_key(F.col("source")).alias("_group"), "source_size", "total_size", "target").join(
-        block_quotas(targets, shards, blocks_per_shard).select(
+    quotas = targets.select(_source_key(F.col("source")).alias("_group"), "source_size", "target").join(
+        source_quotas(targets, shards, blocks_per_shard).select(
             _source_key(F.col("source")).alias("_group"), "quota", "shard_ends"
         ),
         "_group",
         "left",
     )
-    per_block = F.col("total_size") / blocks
-    quota = F.least(
-        F.round(F.coalesce(F.col("quota"), F.lit(0)) * per_block).cast("long"), F.col("source_size") * most_repeats
-    )
+    quota = F.least(F.round(F.coalesce(F.col("quota"), F.lit(0))).cast("long"), F.col("source_size") * most_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("_quota") / F.col("source_size"))).otherwise(0)
     left = F.col("_quota") - F.col("copies") * F.col("source_size") - F.col("_at")
-    first_block = F.floor(F.col("_at") / per_block)
     return (
         with_positions(sized, totals, "_group", "_order", "size", "_at", ["doc_id", "size"])
         .join(quotas, "_group")
@@ -147,7 +150,7 @@ def mix_sources(
             "mix_shard",
             F.when(
                 F.col("taken") > 0,
-                F.least(F.size(F.filter("shard_ends", lambda end: end <= first_block)), F.lit(shards - 1)),
+                F.least(F.size(F.filter("shard_ends", lambda end: end <= F.col("_at"))), F.lit(shards - 1)),
             ),
         )
         .select("doc_id", "size", "source_size", "target", "taken", "copies", "part", "mix_shard", "kept")
