@@ -93,8 +93,8 @@ def drop_repeated_lines(
     kept, ``n_chars`` follows the new text, and ``counts`` adds ``n_lines``
     (before) and ``n_dropped``. A null or empty text is one empty line and comes
     back empty. Rows with equal ``doc_id`` count as one document; one
-    without ``doc_id`` loses at most the most shared lines. Keys compare by 64-bit
-    hashes.
+    without ``doc_id`` has no earlier documents and keeps all its lines. Keys
+    compare by 64-bit hashes.
     """
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +162,8 @@ def _without(part: pa.RecordBatch, everywhere: PerfectIndex, least: int, counts:
     lengths = np.diff(drop.offsets.to_numpy())
     listed = within(drop.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(part)), lengths))
     gone = np.isin(within(keys, row), listed)
-    last = np.iinfo(np.int64).max
-    gone |= everywhere.held_before(keys, pc.fill_null(part.column("doc_id"), last).to_numpy()[row])
+    before_all = np.iinfo(np.int64).min
+    gone |= everywhere.held_before(keys, pc.fill_null(part.column("doc_id"), before_all).to_numpy()[row])
     dropped = np.zeros(len(lines.text), bool)
     dropped[number[gone]] = True
     # Each kept line brings the line feed before it, but for the first one kept in its text.
