@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.llm import bpe, language_model, lines, mixture, near_duplicates, quality, repeats, secrets, sharding, vector_search
+from recspark.llm import (
+    bpe,
+    infill,
+    language_model,
+    lines,
+    mixture,
+    near_duplicates,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    vector_search,
+    whitening,
+)
 from recspark.plans.workspace import output_root, shared_dir
 from recspark.sources.tables import input_path
 
@@ -109,3 +122,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     cut = repeats.cut_repeats(_documents(spark, root))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """First 32 whitened components of every embedding, one row each."""
+    return whitening.by_component(whitening.whiten(spark.read.parquet(input_path(root, "embeddings"))))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Form and sizes of every document rearranged for infilling, with checksums of the result and the restored text."""
+    found = infill.fill_in_middle(_documents(spark, root))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
