@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recspark import schemas
@@ -55,6 +56,16 @@ def input_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Identifies the state of a table's files by their names, sizes and times of change.
+
+    Only the file listing is read, never the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    mark = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return f"{mark & (2**64 - 1):016x}"
+
+
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a named input table of a data folder, checked against its schema."""
     return read_checked(spark, input_path(root, name), schemas.INPUT_TABLES[name], name)
