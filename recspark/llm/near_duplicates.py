@@ -10,8 +10,8 @@ on the full sets.
 Copies with equal sets are put together first. Then every key's documents are
 compared with one pivot, at first the document that meets most others, which
 joins large groups without comparing all pairs. A pivot leaves its key, and so
-do keys whose documents are all in one group. What is left after a few pivots
-is settled exactly: two sets that are alike enough share one of their rarest
+do keys whose documents are all in one group. What is left after the pivots is
+settled exactly: two sets that are alike enough share one of their rarest
 shingles, so only documents that do are compared.
 """
 
@@ -154,14 +154,16 @@ def _rare_pairs(documents: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return pairs[0].union(pairs[1]).distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80, rounds: int = 1) -> DataFrame:
     """Group documents linked by shingle sets that share at least ``percent`` % of their union.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     reachable over links. Words compare in lower case (A-Z). A document without
     words, or with a null text, is a group of its own. Rows with equal ``doc_id``
     should hold one text; each keeps its row, and one without ``doc_id`` is in no
-    group. Other columns are not read.
+    group. Other columns are not read. ``rounds`` is how often every key's documents
+    are compared with a pivot before the rest is settled exactly; more rounds help
+    only where large groups have no document that is like most of the others.
     """
     texts = documents.select("doc_id", "text")
     kinds = "doc_id bigint, n_shingles bigint, sum1 bigint, sum2 bigint, keys array<bigint>"
