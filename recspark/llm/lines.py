@@ -10,6 +10,7 @@ receives a line from a large part of all documents.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -130,6 +131,7 @@ def drop_repeated_lines(
         found = shard.held_before(probes["key"].to_numpy().view(np.uint64), probes["doc_id"].to_numpy())
         return probes.select(["doc_id", "key"]).filter(pa.array(found))
 
+    drop = next(n for n in map("_drop{}".format, itertools.count()) if n not in documents.columns)
     shard = F.pmod("key", F.lit(shards)).alias("shard")
     probes = texts.mapInArrow(others, "key bigint, doc_id bigint")
     drops = (
@@ -138,29 +140,28 @@ def drop_repeated_lines(
         .cogroup(probes.select(shard, "key", "doc_id").groupBy("shard"))
         .applyInArrow(look_up, "doc_id bigint, key bigint")
         .groupBy("doc_id")
-        .agg(F.collect_list("key").alias("_drop"))
-        .withColumnRenamed("doc_id", "_id")
+        .agg(F.collect_list("key").alias(drop))
     )
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield _without(part, everywhere, least, counts)
+                yield _without(part, drop, everywhere, least, counts)
 
     added = ", n_lines bigint, n_dropped bigint" if counts else ""
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields) + added
-    joined = documents.join(drops, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    joined = documents.join(drops, "doc_id", "left").select(*documents.columns, drop)
     return joined.mapInArrow(rewrite, schema)
 
 
-def _without(part: pa.RecordBatch, everywhere: PerfectIndex, least: int, counts: bool) -> pa.RecordBatch:
-    """The rows of a batch with their repeated lines cut out."""
+def _without(part: pa.RecordBatch, drop: str, everywhere: PerfectIndex, least: int, counts: bool) -> pa.RecordBatch:
+    """The rows of a batch with their repeated lines cut out; column ``drop`` lists the keys to cut."""
     texts = read_texts(part.column("text"))
     lines, number, keys = _keys(texts, least)
     row = lines.text[number]
-    drop = part.column("_drop").fill_null([])
-    lengths = np.diff(drop.offsets.to_numpy())
-    listed = within(drop.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(part)), lengths))
+    cut = part.column(drop).fill_null([])
+    lengths = np.diff(cut.offsets.to_numpy())
+    listed = within(cut.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(part)), lengths))
     gone = np.isin(within(keys, row), listed)
     before_all = np.iinfo(np.int64).min
     gone |= everywhere.held_before(keys, pc.fill_null(part.column("doc_id"), before_all).to_numpy()[row])
@@ -176,7 +177,7 @@ def _without(part: pa.RecordBatch, everywhere: PerfectIndex, least: int, counts:
     for text, a, b in zip(lines.text[kept].tolist(), start.tolist(), lines.end[kept].tolist(), strict=True):
         pieces[text].append(data[a:b])
     new = pa.array([b"".join(p) for p in pieces], pa.binary()).cast(pa.string())
-    columns = {n: part.column(n) for n in part.schema.names if n != "_drop"} | {"text": new}
+    columns = {n: part.column(n) for n in part.schema.names if n != drop} | {"text": new}
     if "n_chars" in columns:
         columns["n_chars"] = pc.utf8_length(new).cast(columns["n_chars"].type)
     if counts:

@@ -60,12 +60,12 @@ def nearest(
     """Each query's ``k`` highest inner products among all other rows, ties to the smaller ``vec_id``.
 
     ``vectors`` holds ``vec_id`` and ``embedding``, a list of integers; null
-    lists and ids take no part, and vectors of different lengths are not compared.
+    and empty lists and null ids take no part, and vectors of different lengths are not compared.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Queries and
     rows meet block by block, so a task holds one block of each. Scores must fit
     64 bits, and components 53. Rows with equal ``vec_id`` count as one vector.
     """
-    rows = vectors.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull()).select(
+    rows = vectors.where((F.size("embedding") > 0) & F.col("vec_id").isNotNull()).select(
         "vec_id", "embedding", F.size("embedding").alias("length")
     )
     rows = rows.dropDuplicates(["vec_id"])
