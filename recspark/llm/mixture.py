@@ -1,12 +1,11 @@
 """Mix sources to target weights with Sainte-Lague quotas of equal blocks.
 
 The mix holds as many words as all documents together and is written as
-``shards`` shards of ``blocks_per_shard`` equal blocks. Blocks go to sources one
-by one, each to the source with the highest quotient of its target and the odd
-number after its blocks so far. Consecutive blocks of that order fill the
-shards, so every shard gets whole blocks in nearly the target proportions.
-Blocks grow with the corpus. A source whose target is below ``FEWEST_BLOCKS``
-blocks is therefore taken to the word instead, in equal parts for all shards.
+``shards`` shards of equal blocks. Blocks go to sources one by one, each to the
+source with the highest quotient of its target and the odd number after its
+blocks so far. Consecutive blocks of that order fill the shards, so every shard
+gets whole blocks in nearly the target proportions. A block is a small part of
+the smallest target, so every source comes near its own.
 
 A source's documents stand in a seeded order, end to end, and its quota takes
 blocks from the start of that order, beginning again when the source is used
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from recspark.llm.positions import slice_totals, with_positions
 
-FEWEST_BLOCKS = 100
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
@@ -68,30 +66,36 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most_repeats: int)
     )
 
 
-def source_quotas(targets: DataFrame, shards: int, blocks_per_shard: int) -> DataFrame:
+def source_quotas(targets: DataFrame, shards: int, blocks_per_source: int) -> DataFrame:
     """Words of the mix per source: ``quota`` and ``shard_ends``, its words up to the end of each shard.
 
-    At most ``shards * blocks_per_shard`` blocks plus two per source are ranked,
-    however large the corpus is.
+    Blocks are equal and hold whole words: as many as give the smallest target
+    ``blocks_per_source`` blocks, at least one. A source's blocks differ from its
+    exact share by at most half a block and its share of half the sources, so
+    the blocks below that range are its own at once. Only those inside it are
+    ranked: about five per source and shard, however many blocks there are.
     """
-    blocks = shards * blocks_per_shard
-    per_block = F.col("total_size") / blocks
-    wanted = targets.where(F.col("target") > 0).withColumn("_share", F.col("target") / per_block)
-    large = wanted.where(F.col("_share") >= FEWEST_BLOCKS)
-    ranked = Window.orderBy(F.desc("_quotient"), F.col("source").isNull(), "source")
-    seats = (
-        large.withColumn("_blocks", F.round(F.sum("_share").over(Window.partitionBy())))
-        .withColumn("_seat", F.explode(F.sequence(F.lit(0), F.ceil("_share").cast("int"))))
-        .withColumn("_quotient", F.col("target") / (2 * F.col("_seat") + 1))
-        .withColumn("_place", F.row_number().over(ranked) - 1)
-        .where(F.col("_place") < F.col("_blocks"))
-        .withColumn("_shard", F.floor(F.col("_place") * shards / F.col("_blocks")))
+    every, shard = Window.partitionBy(), Window.partitionBy("_shard")
+    ranked = shard.orderBy(F.desc("_quotient"), F.col("source").isNull(), "source")
+    share = F.col("target") / F.col("total_size")
+    open_blocks = (
+        targets.where(F.col("target") > 0)
+        .withColumn("_words", F.greatest(F.lit(1), F.floor(F.min("target").over(every) / blocks_per_source)))
+        .withColumn("_range", share * F.count("*").over(every) / 2 + 1)
+        .withColumn("_shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
+        .withColumn("_blocks", F.round(F.col("total_size") / F.col("_words") * F.col("_shard") / shards))
+        .withColumn("_sure", F.greatest(F.lit(0), F.floor(share * F.col("_blocks") - F.col("_range"))))
+        .withColumn("_left", F.col("_blocks") - F.sum("_sure").over(shard))
+        .withColumn("_block", F.explode(F.sequence("_sure", F.ceil(share * F.col("_blocks") + F.col("_range")))))
+        .withColumn("_quotient", F.col("target") / (2 * F.col("_block") + 1))
+        .withColumn("_won", F.row_number().over(ranked) <= F.col("_left"))
     )
-    ends = [F.count_if(F.col("_shard") <= s) * F.first(per_block) for s in range(shards)]
-    in_blocks = seats.groupBy("source").agg((F.count("*") * F.first(per_block)).alias("quota"), F.array(*ends).alias("shard_ends"))
-    parts = F.array(*[F.col("target") * (s + 1) / shards for s in range(shards)])
-    in_words = wanted.where(F.col("_share") < FEWEST_BLOCKS).select("source", F.col("target").alias("quota"), parts.alias("shard_ends"))
-    return in_blocks.union(in_words)
+    ends = [
+        (F.max(F.when(F.col("_shard") == s, F.col("_sure"))) + F.count_if((F.col("_shard") == s) & F.col("_won")))
+        * F.first("_words")
+        for s in range(1, shards + 1)
+    ]
+    return open_blocks.groupBy("source").agg(F.array(*ends).alias("shard_ends")).withColumn("quota", F.element_at("shard_ends", -1))
 
 
 def mix_sources(
@@ -99,7 +103,7 @@ def mix_sources(
     weights: Sequence[int] = (1, 2, 3),
     most_repeats: int = 3,
     shards: int = 16,
-    blocks_per_shard: int = 1024,
+    blocks_per_source: int = 100,
     seed: int = 0,
     keep: Sequence[str] = (),
 ) -> DataFrame:
@@ -130,18 +134,17 @@ def mix_sources(
     source = F.when(F.col("_group") != "", F.expr("substring(_group, 2)"))
     targets = source_targets(sizes.select(source.alias("source"), "source_size"), weights, most_repeats)
     quotas = targets.select(_source_key(F.col("source")).alias("_group"), "source_size", "target").join(
-        source_quotas(targets, shards, blocks_per_shard).select(
+        source_quotas(targets, shards, blocks_per_source).select(
             _source_key(F.col("source")).alias("_group"), "quota", "shard_ends"
         ),
         "_group",
         "left",
     )
-    quota = F.least(F.round(F.coalesce(F.col("quota"), F.lit(0))).cast("long"), F.col("source_size") * most_repeats)
+    quota = F.least(F.coalesce(F.col("quota"), F.lit(0)), F.col("source_size") * most_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("_quota") / F.col("source_size"))).otherwise(0)
     left = F.col("_quota") - F.col("copies") * F.col("source_size") - F.col("_at")
     return (
-        with_positions(sized, totals, "_group", "_order", "size", "_at", ["doc_id", "size"])
-        .join(quotas, "_group")
+        with_positions(sized, totals.join(quotas, "_group"), "_group", "_order", "size", "_at", ["doc_id", "size"])
         .withColumn("_quota", quota)
         .withColumn("copies", whole)
         .withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), left)))

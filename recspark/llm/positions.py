@@ -33,10 +33,12 @@ def with_positions(
 
     ``order`` names a column holding the 64-bit hash that ``totals`` was sliced
     by, ``group`` a column without nulls. Rows with equal hashes follow
-    ``ties``; rows equal in those as well are interchangeable.
+    ``ties``; rows equal in those as well are interchangeable. What ``totals``
+    holds besides comes along, so a fact about a group reaches its rows by
+    slice and not in one task.
     """
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(group, "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
     inside = (
         Window.partitionBy(group, "_slice").orderBy("_slice_order", *ties).rowsBetween(Window.unboundedPreceding, -1)
     )
