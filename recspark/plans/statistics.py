@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from recspark import schemas
 from recspark.operators import statistics as st
 from recspark.operators.genres import genre_top_items as rank_genres
+from recspark.operators.rater_effects import adjusted_scores
 from recspark.plans.sql import year_month_utc, year_month_zone
 from recspark.plans.workspace import output_root
 from recspark.functions.sql import register_functions
@@ -202,3 +203,10 @@ def statistics_job(spark: SparkSession, root: str) -> DataFrame:
         out,
     )
     return read_table(spark, out, "genre_top_items")
+
+
+def adjusted_title_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish title scores that allow for harsh and generous raters, replacing the earlier ones."""
+    out = output_root(spark, root, "adjusted-scores")
+    write_table(adjusted_scores(read_input(spark, root, "user_ratings"), f"{out}/work"), out, "adjusted_title_scores")
+    return read_table(spark, out, "adjusted_title_scores")
