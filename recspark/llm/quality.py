@@ -4,7 +4,7 @@ Runs of four bytes are hashed into ``BUCKETS`` buckets. Their counts over all
 documents and over trusted ones give two multinomial distributions. A document
 scores the mean log ratio of the two over its runs, so long and short texts
 compare, and is kept when it reaches a threshold that nearly all trusted
-documents outside the fitted half reach.
+documents reach by counts that they are not part of.
 """
 
 from __future__ import annotations
@@ -100,66 +100,73 @@ def _score(texts: Texts, ratios: np.ndarray) -> np.ndarray:
     return (total[texts.offsets[1:]] - total[texts.offsets[:-1]]) / np.maximum(texts.lengths - GRAM + 1, 1)
 
 
+def _log_ratios(good: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    return np.log((good + 1) / (good.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
+
+
 def fit_quality_model(
-    documents: DataFrame,
-    trusted: DataFrame,
-    sample: int = 20_000,
-    lost_share: float = 0.005,
-    rules: Rules | None = None,
+    documents: DataFrame, trusted: DataFrame, lost_share: float = 0.005, rules: Rules | None = None
 ) -> QualityModel:
     """Learn the ratios and the threshold.
 
-    ``trusted`` holds the ``doc_id`` of documents known to be good. Of these at
-    most ``sample``, chosen by a hash of the id, are used: one half gives the
-    trusted counts, the other half the threshold, which ``lost_share`` of them
-    miss. The raw counts cover every document. Without trusted documents every
-    ratio is 0 and the threshold lets all pass.
+    ``trusted`` holds the ``doc_id`` of documents known to be good. The raw counts
+    cover every document and the trusted counts every trusted one. For the threshold,
+    a hash of the id deals the trusted documents into two halves, and each is scored by
+    the counts of the half that it is not in; ``lost_share`` of them miss the threshold.
+    Without trusted documents every ratio is 0 and the threshold lets all pass.
     """
     rules = rules or Rules()
-    order = F.xxhash64(F.lit("trusted"), F.col("doc_id").cast("string"))
-    chosen = trusted.select("doc_id").distinct().orderBy(order, "doc_id").limit(sample)
-    # At most ``sample`` ids, so the broadcast is bounded.
-    marked = chosen.select("doc_id", ((order % 2) == 0).alias("_fit"))
+    half = F.pmod(F.xxhash64(F.lit("trusted"), F.col("doc_id").cast("string")), F.lit(2)).cast("int")
+    known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
     texts = documents.select("doc_id", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        raw, good = np.zeros(BUCKETS, np.int64), np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             for part in slices(batch):
                 found = read_texts(part.column("text"))
                 bucket, inside = _grams(found)
-                fit = part.column("_fit").fill_null(False).to_numpy(zero_copy_only=False)
+                side = np.repeat(part.column("_half").fill_null(-1).to_numpy(zero_copy_only=False), found.lengths)
                 raw += np.bincount(bucket[inside], minlength=BUCKETS)
-                good += np.bincount(bucket[inside & np.repeat(fit, found.lengths)], minlength=BUCKETS)
+                for i in range(2):
+                    good[i] += np.bincount(bucket[inside & (side == i)], minlength=BUCKETS)
         seen = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), pa.array(raw[seen]), pa.array(good[seen])], names=["bucket", "raw", "good"]
+            [pa.array(seen), *(pa.array(counts[seen]) for counts in (raw, *good))], names=["bucket", "raw", "good0", "good1"]
         )
 
     counts = (
-        texts.join(F.broadcast(marked), "doc_id", "left")
-        .select("text", "_fit")
-        .mapInArrow(count, "bucket bigint, raw bigint, good bigint")
+        texts.join(known.withColumn("_half", half), "doc_id", "left")
+        .select("text", "_half")
+        .mapInArrow(count, "bucket bigint, raw bigint, good0 bigint, good1 bigint")
         .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
+        .agg(*(F.sum(c).alias(c) for c in ("raw", "good0", "good1")))
         .toPandas()  # one row per bucket at most
     )
-    raw, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[counts["bucket"]], good[counts["bucket"]] = counts["raw"], counts["good"]
+    raw, good = np.zeros(BUCKETS), np.zeros((2, BUCKETS))
+    raw[counts["bucket"]] = counts["raw"]
+    good[:, counts["bucket"]] = counts[["good0", "good1"]].to_numpy().T
     if not good.any():
         return QualityModel(np.zeros(BUCKETS), -np.inf, rules)
-    ratios = np.log((good + 1) / (good.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
+    halves = [_log_ratios(g, raw) for g in good]
 
     def calibrate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 found = read_texts(part.column("text"))
-                scores = _score(found, ratios)[passes_rules(measure(found), rules)]
-                yield pa.RecordBatch.from_arrays([pa.array(scores)], names=["score"])
-
-    held_out = texts.join(F.broadcast(marked.where(~F.col("_fit"))), "doc_id").select("text")
-    reached = held_out.mapInArrow(calibrate, "score double").agg(F.percentile("score", lost_share)).first()[0]
-    return QualityModel(ratios, -np.inf if reached is None else reached, rules)
+                side = part.column("_half").to_numpy(zero_copy_only=False)
+                scores = np.where(side == 0, _score(found, halves[1]), _score(found, halves[0]))
+                passed = passes_rules(measure(found), rules)
+                columns = [part.column("doc_id").filter(pa.array(passed)), pa.array(scores[passed])]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score"])
+
+    # Scores are small beside texts, so these are joined with the trusted ids. Rounded
+    # down to four digits they take few values, whose counts fit one task.
+    key = documents.schema["doc_id"].dataType.simpleString()
+    scores = texts.withColumn("_half", half).mapInArrow(calibrate, f"doc_id {key}, score double").join(known, "doc_id")
+    rounded = scores.groupBy((F.floor(F.col("score") * 10_000) / 10_000).alias("score")).agg(F.count("*").alias("n"))
+    reached = rounded.agg(F.percentile("score", lost_share, F.col("n"))).first()[0]
+    return QualityModel(_log_ratios(good.sum(axis=0), raw), -np.inf if reached is None else reached, rules)
 
 
 def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
