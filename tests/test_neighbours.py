@@ -40,6 +40,14 @@ def test_equal_scores_are_ordered_by_title(spark):
     assert [x.anime_id for x in lists[1]] == [2, 3]
 
 
+def test_pairs_of_titles_are_not_shuffled(spark):
+    """Pairs grow with the square of a user's list: only ratings, lists and results may leave a task."""
+    ratings = spark.createDataFrame([(u, i, 1.0, 0) for u in range(2) for i in range(5)], schemas.USER_RATINGS)
+    plan = co_rated_items(ratings)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert plan[0].startswith("FlatMapCoGroupsInArrow")
+    assert not any("Join" in line and "user" in line for line in plan)
+
+
 def test_tag_similar_items_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     tags = [f"tag {i}" for i in range(12)]
