@@ -14,13 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recspark.llm.words import IS_SPACE, Texts, find_lines, find_words, hash_runs, read_texts, slices, windows, within
 
 GRAM = 4
 BUCKETS = 1 << 16
+# Bits that stand for the ids of trusted documents, and how many of them Spark packs into one value.
+ID_BITS = 1 << 27
+_PART_BITS = 1 << 15
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -104,6 +107,52 @@ def _log_ratios(good: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((good + 1) / (good.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
 
 
+def _id_bits(df: DataFrame) -> DataFrame:
+    """``df`` with ``_bit``, the place of its ``doc_id`` in a table of ``ID_BITS`` bits."""
+    return df.withColumn("_bit", F.pmod(F.xxhash64(F.lit("bit"), F.col("doc_id").cast("string")), F.lit(ID_BITS)) + 1)
+
+
+def with_known_ids(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents whose id is in ``known``, with the other columns of ``known``.
+
+    A table of bits, of one size however many ids there are, tells most other documents
+    apart where they are read, so that their texts are not sent to the join.
+    """
+    marks = (
+        _id_bits(known)
+        .groupBy(F.bitmap_bucket_number("_bit").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("bits"))
+    )
+    bits = np.zeros((ID_BITS // _PART_BITS, _PART_BITS // 8), np.uint8)
+    for part, found in marks.collect():  # 16 MB at most
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+    bits = bits.reshape(-1)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("_bit").to_numpy() - 1
+            marked = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1
+            yield batch.filter(pa.array(marked == 1))
+
+    texts = _id_bits(documents.select("doc_id", "text"))
+    # A merge join, since the known ids grow with the documents and would outgrow a broadcast.
+    return texts.mapInArrow(likely, texts.schema).drop("_bit").join(known.hint("shuffle_merge"), "doc_id")
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs per ``part`` and bucket; ``part`` is 0, 1 or 2."""
+    counts = np.zeros((3, BUCKETS), np.int64)
+    for batch in batches:
+        for piece in slices(batch):
+            found = read_texts(piece.column("text"))
+            bucket, inside = _grams(found)
+            part = np.repeat(piece.column("part").to_numpy(), found.lengths)
+            for i in range(3):
+                counts[i] += np.bincount(bucket[inside & (part == i)], minlength=BUCKETS)
+    part, bucket = np.nonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(bucket), pa.array(counts[part, bucket])], names=["part", "bucket", "n"])
+
+
 def fit_quality_model(
     documents: DataFrame, trusted: DataFrame, lost_share: float = 0.005, rules: Rules | None = None
 ) -> QualityModel:
@@ -120,32 +169,15 @@ def fit_quality_model(
     known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
     texts = documents.select("doc_id", "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, good = np.zeros(BUCKETS, np.int64), np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                found = read_texts(part.column("text"))
-                bucket, inside = _grams(found)
-                side = np.repeat(part.column("_half").fill_null(-1).to_numpy(zero_copy_only=False), found.lengths)
-                raw += np.bincount(bucket[inside], minlength=BUCKETS)
-                for i in range(2):
-                    good[i] += np.bincount(bucket[inside & (side == i)], minlength=BUCKETS)
-        seen = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), *(pa.array(counts[seen]) for counts in (raw, *good))], names=["bucket", "raw", "good0", "good1"]
-        )
-
-    counts = (
-        texts.join(known.withColumn("_half", half), "doc_id", "left")
-        .select("text", "_half")
-        .mapInArrow(count, "bucket bigint, raw bigint, good0 bigint, good1 bigint")
-        .groupBy("bucket")
-        .agg(*(F.sum(c).alias(c) for c in ("raw", "good0", "good1")))
-        .toPandas()  # one row per bucket at most
-    )
-    raw, good = np.zeros(BUCKETS), np.zeros((2, BUCKETS))
-    raw[counts["bucket"]] = counts["raw"]
-    good[:, counts["bucket"]] = counts[["good0", "good1"]].to_numpy().T
+    def grams(of: DataFrame, part: Column) -> DataFrame:
+        return of.select("text", part.alias("part")).mapInArrow(_count_grams, "part bigint, bucket bigint, n bigint")
+
+    # Part 2 counts every document, parts 0 and 1 the halves of the trusted ones.
+    found = grams(texts, F.lit(2)).unionByName(grams(with_known_ids(texts, known), half))
+    summed = found.groupBy("part", "bucket").agg(F.sum("n").alias("n")).toPandas()  # three rows per bucket at most
+    counts = np.zeros((3, BUCKETS))
+    counts[summed["part"], summed["bucket"]] = summed["n"]
+    good, raw = counts[:2], counts[2]
     if not good.any():
         return QualityModel(np.zeros(BUCKETS), -np.inf, rules)
     halves = [_log_ratios(g, raw) for g in good]
