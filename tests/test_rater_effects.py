@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from recspark import schemas
-from recspark.operators.rater_effects import adjusted_scores
+from recspark.operators.rater_effects import _pack, _through_users, adjusted_scores
 
 
 def direct(rows, penalty):
@@ -41,3 +42,15 @@ def test_scores_match_the_dense_solution(spark, scratch, rows):
 def test_no_scored_ratings_give_no_scores(spark, scratch):
     nothing = spark.createDataFrame([(1, 1, -1.0, 0)], schemas.USER_RATINGS)
     assert adjusted_scores(nothing, scratch).collect() == []
+
+
+def test_a_step_needs_one_number_per_title_and_block():
+    pairs = [(None, 8, 1), (None, 3, 2), (5, 3, 1), (5, 9, 4)]
+    users, titles, n = (list(c) for c in zip(*pairs, strict=True))
+    block = _pack(pa.table({"block": [1] * 4, "user_id": users, "anime_id": titles, "n": n}))
+    way = {9: 0.5, 3: -1.0, 8: 2.0}
+    found = _through_users(10.0)(block, pa.table({"anime_id": list(way), "way": list(way.values())}))
+    mean = {u: sum(m * way[i] for v, i, m in pairs if v == u) / (10 + sum(m for v, _, m in pairs if v == u)) for u in users}
+    direct_sums = {i: sum(m * mean[u] for u, j, m in pairs if j == i) for i in way}
+    assert block.num_rows == 1 and found.num_rows == 3
+    assert dict(zip(*found.to_pydict().values(), strict=True)) == pytest.approx(direct_sums)
